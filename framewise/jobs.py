@@ -9,9 +9,14 @@ whether to show, collect or write it.  The DataFrame-level functions in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from framewise.plans import base, matches as mt
-from framewise.sources.readers import read_table
+from framewise.plans import base, breaks as bk, extracts as ex, graphs as gr, matches as mt, players as pl
+from framewise.plans import quality as qa
+from framewise.sources import incremental as inc, loaders as ld
+from framewise.sources.readers import read_ordered, read_stream, read_table
+from framewise.sources.storage import run_folder
+from framewise.streaming import matches as sm, scores as ss
 
 
 def _mr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +96,230 @@ def major_titles_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_to_head_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.head_to_head_extremes(_mr(spark, data_dir))
+
+
+# Break reports.
+
+def century_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.century_leaderboard(_breaks(spark, data_dir))
+
+
+def maximum_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.maximum_leaderboard(_breaks(spark, data_dir))
+
+
+def top_breaks_per_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.top_breaks_per_edition(_breaks(spark, data_dir))
+
+
+def century_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    m, t = (read_table(spark, data_dir, n) for n in ("matches", "tournaments"))
+    return bk.century_rates(_breaks(spark, data_dir), m, t)
+
+
+def century_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.century_trend(_breaks(spark, data_dir))
+
+
+def highest_break_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.highest_break_per_player(_breaks(spark, data_dir))
+
+
+def break_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.break_distribution(_breaks(spark, data_dir))
+
+
+def season_century_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.season_century_leaders(_breaks(spark, data_dir))
+
+
+def edition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    m, t = (read_table(spark, data_dir, n) for n in ("matches", "tournaments"))
+    champions = base.title_rows(_mr(spark, data_dir)).select(
+        "tournament_name", "year", F.col("winner").alias("champion"))
+    return bk.edition_summary(_breaks(spark, data_dir), m, t, champions)
+
+
+def approx_break_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.approx_break_quantiles(_breaks(spark, data_dir))
+
+
+def approx_top_break_makers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.approx_top_break_makers(_breaks(spark, data_dir))
+
+
+# Chart extracts.
+
+def final_progressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.final_progressions(_mr(spark, data_dir), read_table(spark, data_dir, "scores"))
+
+
+def entry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.entry_outcomes(_mr(spark, data_dir))
+
+
+def country_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.country_participation(_mr(spark, data_dir), read_table(spark, data_dir, "tournaments"))
+
+
+# Player reports.
+
+def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.head_to_head_records(participant_rows(spark, data_dir))
+
+
+def player_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.player_season_records(participant_rows(spark, data_dir))
+
+
+def rolling_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.rolling_win_rate(player_season_records(spark, data_dir))
+
+
+def tournament_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.tournament_champions(_mr(spark, data_dir))
+
+
+def country_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.country_title_counts(_mr(spark, data_dir))
+
+
+def stage_reach_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.stage_reach_counts(participant_rows(spark, data_dir))
+
+
+def nation_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.nation_head_to_head(_mr(spark, data_dir))
+
+
+def host_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.host_country_summary(read_table(spark, data_dir, "tournaments"))
+
+
+def frame_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.frame_win_rates(frame_results(spark, data_dir), read_table(spark, data_dir, "players"))
+
+
+def points_per_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.points_per_frame(frame_results(spark, data_dir), read_table(spark, data_dir, "players"))
+
+
+def century_rate_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.century_rate_per_player(century_leaderboard(spark, data_dir), frame_win_rates(spark, data_dir))
+
+
+def deciding_frame_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.deciding_frame_records(participant_rows(spark, data_dir))
+
+
+def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    register = base.player_register(read_table(spark, data_dir, "players"))
+    mr = _mr(spark, data_dir)
+    br = _breaks(spark, data_dir)
+    return pl.player_career_summary(register, base.participant_rows(mr), base.title_holders(mr),
+                                    bk.century_leaderboard(br), bk.highest_break_per_player(br))
+
+
+def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.approx_distinct_opponents(participant_rows(spark, data_dir))
+
+
+def approx_players_per_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.approx_players_per_edition(participant_rows(spark, data_dir))
+
+
+# Graph reports.
+
+def player_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gr.player_pagerank(participant_rows(spark, data_dir))
+
+
+def opponent_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gr.opponent_components(_mr(spark, data_dir))
+
+
+def beat_chain_distance(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    mr = _mr(spark, data_dir)
+    return gr.beat_chain_distance(base.participant_rows(mr), base.title_holders(mr), source)
+
+
+# Data quality.
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, t, m, s = (read_table(spark, data_dir, n) for n in ("players", "tournaments", "matches", "scores"))
+    return qa.data_quality_report(p, t, m, s)
+
+
+def unknown_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.unknown_player_names(read_table(spark, data_dir, "matches"), read_table(spark, data_dir, "players"))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.late_arrival_report(read_ordered(spark, data_dir, "matches"), read_ordered(spark, data_dir, "scores"))
+
+
+def edition_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.edition_conflicts(read_table(spark, data_dir, "tournaments"), read_table(spark, data_dir, "matches"))
+
+
+def match_frame_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.match_frame_reconciliation(frame_results(spark, data_dir), read_table(spark, data_dir, "matches"))
+
+
+# Loaders and incremental loads; each run writes beneath the session's checkpoint folder.
+
+def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.load_players(spark, data_dir, run_folder(spark, "load_players"))
+
+
+def load_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.load_tournaments(spark, data_dir, run_folder(spark, "load_tournaments"))
+
+
+def load_matches_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.load_matches_latest(spark, data_dir, run_folder(spark, "load_matches_latest"))
+
+
+def load_scores_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.load_scores_clean(spark, data_dir, run_folder(spark, "load_scores_clean"))
+
+
+def matches_incremental_merge(spark: SparkSession, data_dir: str, days_per_step: int = 120) -> DataFrame:
+    feed = read_table(spark, data_dir, "matches")
+    table = run_folder(spark, "matches_incremental_merge")
+    return inc.apply_in_steps(spark, feed, table, inc.merge_match_deliveries, days_per_step)
+
+
+def scores_incremental_append(spark: SparkSession, data_dir: str, days_per_step: int = 120) -> DataFrame:
+    feed = read_table(spark, data_dir, "scores")
+    table = run_folder(spark, "scores_incremental_append")
+    return inc.apply_in_steps(spark, feed, table, inc.append_score_deliveries, days_per_step)
+
+
+# Streaming jobs: each run streams the feed folder to completion (availableNow) and returns its table.
+
+def matches_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.matches_stream_upsert(spark, read_stream(spark, data_dir, "matches"),
+                                    run_folder(spark, "matches_stream_upsert"))
+
+
+def title_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, p = (read_table(spark, data_dir, n) for n in ("tournaments", "players"))
+    return sm.title_alerts_stream(spark, read_stream(spark, data_dir, "matches"), t, p,
+                                  run_folder(spark, "title_alerts_stream"))
+
+
+def scores_stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ss.scores_stream_hourly_volume(spark, read_stream(spark, data_dir, "scores", max_files_per_trigger=1),
+                                          run_folder(spark, "scores_stream_hourly_volume"))
+
+
+def live_match_scoreline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ss.live_match_scoreline(spark, read_stream(spark, data_dir, "scores"),
+                                   read_table(spark, data_dir, "matches"), run_folder(spark, "live_match_scoreline"))
+
+
+def live_century_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    m, t, p = (read_table(spark, data_dir, n) for n in ("matches", "tournaments", "players"))
+    return ss.live_century_counts(spark, read_stream(spark, data_dir, "scores"), m, t, p,
+                                  run_folder(spark, "live_century_counts"))

@@ -2,85 +2,78 @@
 
 Each round is a join and an aggregate over the edge list, so the work is
 spread over the cluster whatever the size of the graph.  Only a scalar per
-round (a convergence measure or a row count) reaches the driver.  Rounds
-are persisted while in use and checkpointed to the session's reliable
-checkpoint folder every few rounds, so lineage stays short and a lost
-executor recomputes at most a few rounds.
+round (a convergence measure or a row count) reaches the driver.  Each
+round is checkpointed to the session's reliable checkpoint folder, so plans
+stay short and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framewise.sources.storage import checkpoint_root
 
 
-class _Rounds:
-    """Keeps the current round's frame persisted and checkpoints it every ``every`` rounds."""
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise a round into the reliable checkpoint folder and cut its lineage.
 
-    def __init__(self, every: int = 8):
-        self.every = every
-        self.n = 0
-        self.held: DataFrame | None = None
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        if self.n % self.every == 0:
-            checkpoint_root(df.sparkSession)
-            out = df.checkpoint(eager=True)
-        else:
-            out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if self.held is not None:
-            self.held.unpersist()
-        self.held = out
-        return out
-
-    def release(self):
-        if self.held is not None:
-            self.held.unpersist()
-            self.held = None
+    Caching alone is not enough: a cached frame still carries its whole
+    logical plan, and rounds that reference the previous round several times
+    would make planning grow exponentially.  A checkpoint starts the next
+    round from the stored rows, and survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85,
-             tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
+             tol: float = 1e-10, max_rounds: int = 500, rounds_per_job: int = 16) -> DataFrame:
     """PageRank of every node in ``edges``, weights normalised per source; ranks sum to 1.
 
-    Nodes with no out-edge spread their rank evenly over all nodes.  Rounds
-    stop when the L1 change of the rank vector falls below ``tol``.
-    Returns (node, rank).
+    Nodes with no out-edge spread their rank evenly over all nodes.  With a
+    uniform teleport, that ranking is the normalised solution of
+    ``x = (1 - d) / N + d * M x`` where ``M`` simply drops the rank of nodes
+    without out-edges (Langville and Meyer, "Deeper Inside PageRank", 2004).
+    That iteration needs no global sum per round, so ``rounds_per_job``
+    rounds are chained into one Spark job; rounds stop when the L1 change of
+    ``x`` falls below ``tol``.  Returns (node, rank).
     """
     e = edges.select(F.col(src).alias("s"), F.col(dst).alias("d"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("s").agg(F.sum("w").alias("out_w"))
     norm = e.join(out_w, "s").select("s", "d", (F.col("w") / F.col("out_w")).alias("p"))
+    norm = _cut(norm)
     nodes = e.select(F.col("s").alias("node")).union(e.select(F.col("d").alias("node"))).distinct()
-    nodes = nodes.join(out_w.withColumnRenamed("s", "node"), "node", "left").select(
-        "node", F.col("out_w").isNull().alias("dangling"))
-    rounds = _Rounds()
-    nodes = rounds.keep(nodes)
+    nodes = _cut(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    node_rounds = _Rounds()
-    ranks = node_rounds.keep(nodes.withColumn("rank", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
-        dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-        contrib = (norm.join(ranks.select(F.col("node").alias("s"), "rank"), "s")
-                   .groupBy(F.col("d").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        new = (ranks.select("node", "dangling", F.col("rank").alias("old"))
-               .join(contrib, "node", "left")
-               .select("node", "dangling", "old",
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n)))
-                       .alias("rank")))
-        new = node_rounds.keep(new)
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.drop("old")
+
+    def step(x: DataFrame) -> DataFrame:
+        # One reference to ``x`` per round, so chained rounds grow the plan linearly: every node sends
+        # its rank along its out-edges and a message to itself that carries its previous rank.
+        sent = x.join(norm, x["node"] == norm["s"], "left").select(F.inline(F.array(
+            F.struct(F.col("d").alias("to"), (F.col("p") * F.col("rank")).alias("c"),
+                     F.lit(None).cast("double").alias("old")),
+            F.struct(F.col("node").alias("to"), F.lit(0.0).alias("c"), F.col("rank").alias("old")))))
+        got = sent.where(F.col("to").isNotNull()).groupBy(F.col("to").alias("node")).agg(
+            F.sum("c").alias("c"), F.max("old").alias("old"))
+        return got.select("node", "old", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
+
+    x = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    done = 0
+    while done < max_rounds:
+        y = x
+        for _ in range(rounds_per_job):
+            y = step(y.select("node", "rank"))
+        done += rounds_per_job
+        x = _cut(y)
+        change = x.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         if change < tol:
             break
-    rounds.release()
-    return ranks.select("node", "rank")
+    total = x.agg(F.sum("rank")).first()[0]
+    return x.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 200) -> DataFrame:
@@ -93,16 +86,15 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
     und = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where(F.col("u").isNotNull() & F.col("v").isNotNull())
     nodes = und.select(F.col("u").alias("node")).union(und.select(F.col("v").alias("node"))).distinct()
     e = und.where(F.col("u") != F.col("v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    rounds = _Rounds(every=4)
-    e = rounds.keep(e)
+    e = _cut(e)
     for _ in range(max_rounds):
-        e2 = _small_star(_large_star(e))
-        e2 = rounds.keep(e2)
+        e2 = _cut(_small_star(_large_star(e)))
         # A star forest is stable under both steps: every edge hangs a node off its component's smallest
         # node, so no centre is also a leaf and no leaf has two centres.
         leaves = e2.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        unstable = (leaves.where(F.col("c") > 1).limit(1).count()
-                    + e2.join(leaves.select(F.col("v").alias("u")), "u", "left_semi").limit(1).count())
+        shared_leaf = leaves.where(F.col("c") > 1).select("v")
+        centre_is_leaf = e2.join(leaves.select(F.col("v").alias("u")), "u", "left_semi").select(F.col("u").alias("v"))
+        unstable = shared_leaf.unionByName(centre_is_leaf).limit(1).count()
         e = e2
         if unstable == 0:
             break
@@ -141,23 +133,16 @@ def shortest_hops(edges: DataFrame, source: str, src: str = "src", dst: str = "d
     extends the frontier by one hop with a join and drops nodes already
     reached with an anti-join.
     """
-    e = edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct()
+    e = _cut(edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct())
     spark = edges.sparkSession
     reached = spark.createDataFrame([(source, 0, None)], "node string, distance int, via string")
-    frontier = reached
-    rounds = _Rounds(every=4)
-    reached = rounds.keep(reached)
     for step in range(1, max_rounds + 1):
-        cand = (frontier.select(F.col("node").alias("s")).join(e, "s")
-                .join(reached.select(F.col("node").alias("d")), "d", "left_anti")
-                .groupBy(F.col("d").alias("node")).agg(F.min("s").alias("via"))
-                .select("node", F.lit(step).alias("distance"), "via"))
-        cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
-        if cand.limit(1).count() == 0:
-            cand.unpersist()
+        frontier = reached.where(F.col("distance") == step - 1).select(F.col("node").alias("s"))
+        found = (frontier.join(e, "s")
+                 .join(reached.select(F.col("node").alias("d")), "d", "left_anti")
+                 .groupBy(F.col("d").alias("node")).agg(F.min("s").alias("via"))
+                 .select("node", F.lit(step).alias("distance"), "via"))
+        reached = _cut(reached.unionByName(found))
+        if reached.where(F.col("distance") == step).limit(1).count() == 0:
             break
-        reached = rounds.keep(reached.unionByName(cand))
-        if step > 1:
-            frontier.unpersist()
-        frontier = cand
     return reached

@@ -9,7 +9,7 @@ from framewise.functions.numeric import count_when
 from framewise.operators.graph import connected_components, pagerank, shortest_hops
 
 
-def player_pagerank(pr: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+def player_pagerank(pr: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank over 'l lost to v' edges weighted by match count; draws are ignored.
 
     A player's losses pass their rank on to the players who beat them, so
