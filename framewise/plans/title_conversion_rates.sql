@@ -1,0 +1,54 @@
+-- title_conversion_rates: DuckDB statement of the same result, over the raw tables as views.
+WITH cur AS (
+    SELECT match_id, tournament_id, stage, player1_name, player2_name, score1, score2, match_date, loaded_at
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY match_id
+            ORDER BY loaded_at DESC, tournament_id DESC NULLS LAST, stage DESC NULLS LAST,
+                     player1_name DESC NULLS LAST, player2_name DESC NULLS LAST, score1 DESC NULLS LAST,
+                     score2 DESC NULLS LAST, match_date DESC NULLS LAST) AS rn
+        FROM matches
+        WHERE match_id <> 0
+    ) AS ranked
+    WHERE rn = 1
+),
+reg AS (
+    SELECT lower(trim(full_name)) AS k, min(trim(full_name)) AS full_name, min(country) AS country
+    FROM players
+    WHERE full_name IS NOT NULL
+    GROUP BY lower(trim(full_name))
+),
+mr AS (
+    SELECT c.match_id, t.name AS tournament_name, t.year, t.status, t.category, trim(c.stage) AS stage,
+           r1.full_name AS winner, r1.country AS winner_country, c.score1 AS winner_score,
+           r2.full_name AS loser, r2.country AS loser_country, c.score2 AS loser_score
+    FROM cur AS c
+    JOIN tournaments AS t ON c.tournament_id = t.id
+    JOIN reg AS r1 ON lower(trim(c.player1_name)) = r1.k
+    JOIN reg AS r2 ON lower(trim(c.player2_name)) = r2.k
+)
+, entries AS (
+    SELECT player, tournament_name, year, category FROM (
+        SELECT winner AS player, tournament_name, year, category FROM mr WHERE lower(status) = 'professional'
+        UNION
+        SELECT loser, tournament_name, year, category FROM mr WHERE lower(status) = 'professional'
+    ) AS u
+),
+ec AS (
+    SELECT player,
+           count(CASE WHEN lower(category) = 'ranking' THEN 1 END) AS re,
+           count(CASE WHEN category IS NOT NULL AND lower(category) <> 'ranking' THEN 1 END) AS ne
+    FROM entries GROUP BY player
+),
+wins AS (
+    SELECT winner AS player,
+           sum(CASE WHEN lower(category) = 'ranking' AND stage = 'Final' THEN 1 END) AS rw,
+           sum(CASE WHEN category IS NOT NULL AND lower(category) <> 'ranking' AND stage = 'Final' THEN 1 END) AS nw,
+           sum(CASE WHEN stage = 'Final' THEN 1 END) AS tw
+    FROM mr WHERE lower(status) = 'professional' GROUP BY winner
+)
+SELECT w.player, w.rw AS ranking_wins, e.re AS ranking_entries, round(100.0 * w.rw / nullif(e.re, 0), 3) AS ranking_win_percentage,
+       w.nw AS non_ranking_wins, e.ne AS non_ranking_entries, round(100.0 * w.nw / nullif(e.ne, 0), 3) AS non_ranking_win_percentage,
+       w.tw AS total_wins, e.re + e.ne AS total_entries, round(100.0 * w.tw / nullif(e.re + e.ne, 0), 3) AS total_win_percentage
+FROM wins AS w JOIN ec AS e ON w.player = e.player
+WHERE e.re + e.ne >= 100;

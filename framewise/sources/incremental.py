@@ -23,12 +23,16 @@ from framewise.plans.base import UNATTRIBUTED_MATCH
 from framewise.sources.schemas import MATCH_FIELDS, SCORE_ROW_KEY
 from framewise.sources.storage import path_exists
 
-_DAY = F.to_date("loaded_at")
+
+
+def _day() -> F.Column:
+    """The delivery day of a row: the UTC calendar date of its ``loaded_at``."""
+    return F.to_date("loaded_at")
 
 
 def delivery_days(feed: DataFrame) -> list:
     """The delivery days present in the feed, in order (one small row per day)."""
-    return [r[0] for r in feed.select(_DAY.alias("d")).distinct().orderBy("d").collect()]
+    return [r[0] for r in feed.select(_day().alias("d")).distinct().orderBy("d").collect()]
 
 
 def last_applied(spark: SparkSession, table_dir: str):
@@ -61,10 +65,10 @@ def merge_match_deliveries(spark: SparkSession, feed: DataFrame, table_dir: str,
     done = last_applied(spark, table_dir)
     pending = feed.where(F.col("match_id") != UNATTRIBUTED_MATCH)
     if done is not None:
-        pending = pending.where(_DAY > F.lit(done))
+        pending = pending.where(_day() > F.lit(done))
     if until is not None:
-        pending = pending.where(_DAY <= F.lit(until))
-    step_end = pending.agg(F.max(_DAY)).first()[0]
+        pending = pending.where(_day() <= F.lit(until))
+    step_end = pending.agg(F.max(_day())).first()[0]
     if step_end is None:
         return _stored(spark, table_dir)
     stored = _stored(spark, table_dir)
@@ -89,10 +93,10 @@ def append_score_deliveries(spark: SparkSession, feed: DataFrame, table_dir: str
     done = last_applied(spark, table_dir)
     pending = feed
     if done is not None:
-        pending = pending.where(_DAY > F.lit(done))
+        pending = pending.where(_day() > F.lit(done))
     if until is not None:
-        pending = pending.where(_DAY <= F.lit(until))
-    step_end = pending.agg(F.max(_DAY)).first()[0]
+        pending = pending.where(_day() <= F.lit(until))
+    step_end = pending.agg(F.max(_day())).first()[0]
     if step_end is None:
         return _stored(spark, table_dir)
     new = pending.select(*SCORE_ROW_KEY, F.col("loaded_at").alias("first_loaded_at"), F.lit(1).alias("copies"))
