@@ -3,14 +3,16 @@
 On a cluster ``spark.checkpoint.dir`` names a folder every executor can
 reach (HDFS, S3, ...).  Jobs write their tables and stream state beneath it,
 each run in a folder of its own, so a lost executor can always re-read what
-an earlier stage wrote.  The library never falls back to a machine-local
-folder: if the session names no checkpoint folder, jobs that write refuse
-to run.
+an earlier stage wrote.  Only a session on a ``local`` master, where the one
+machine is the whole cluster, gets a fresh temporary folder of its own when
+none is named; on a cluster jobs that write refuse to run without a shared
+checkpoint folder.
 """
 
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
