@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import posixpath
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,10 @@ from framewise.plans.base import UNATTRIBUTED_MATCH, current_matches, player_reg
 from framewise.sources.schemas import SCORE_ROW_KEY
 from framewise.streaming.changelog import latest_view, log_before, read_log, run_available, write_batch
 
+# The stateful update function runs in Python workers; ship its code with the
+# task so executors need not have this package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def with_file_position(stream: DataFrame) -> DataFrame:
     """Add the row's place in the feed: file modification time, file name and row index."""
@@ -107,22 +113,23 @@ SCORELINE = T.StructType([
 def _scoreline_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold one match's new score rows into its state and emit its running scoreline.
 
-    The state keeps each distinct frame-side row once, with the delivery time
-    of its first copy; it is bounded by the frames of one match.
+    The state keeps each distinct frame-side row once, with the greatest
+    delivery time of its copies, so the result does not depend on the order
+    in which copies arrive; it is bounded by the frames of one match.
     """
     seen: dict[str, list] = {}
     if state.exists:
         rows_json, last = state.get
         seen = json.loads(rows_json)
     for pdf in batches:
-        pdf = pdf.sort_values(["file_time", "file_name", "row_index"])
         for frame, player, score, text, loaded in zip(pdf["frame"], pdf["player"], pdf["score"],
                                                       pdf["breaks_50plus_str"], pdf["loaded_at"]):
             score = None if pd.isna(score) else int(score)
             text = None if text is None or (isinstance(text, float) and pd.isna(text)) else str(text)
             k = json.dumps([int(frame), int(player), score, text])
-            if k not in seen:
-                seen[k] = [pd.Timestamp(loaded).value]
+            t = pd.Timestamp(loaded).value
+            if k not in seen or t > seen[k][0]:
+                seen[k] = [t]
     best: dict[tuple, int | None] = {}
     present: set[tuple] = set()
     for k in seen:
@@ -150,9 +157,8 @@ def live_match_scoreline(spark: SparkSession, stream: DataFrame, matches: DataFr
     partitions, and restored from the checkpoint on restart.  The table is the
     latest emitted scoreline per match, named from the current match table.
     """
-    rows = (with_file_position(stream)
-            .where((F.col("match_id") != UNATTRIBUTED_MATCH) & F.col("player").isin(1, 2))
-            .select(*SCORE_ROW_KEY, "loaded_at", "file_time", "file_name", "row_index"))
+    rows = (stream.where((F.col("match_id") != UNATTRIBUTED_MATCH) & F.col("player").isin(1, 2))
+            .select(*SCORE_ROW_KEY, "loaded_at"))
     lines = rows.groupBy("match_id").applyInPandasWithState(
         _scoreline_update, SCORELINE, SCORELINE_STATE, "update", GroupStateTimeout.NoTimeout)
     log = posixpath.join(out_dir, "scorelines")

@@ -83,15 +83,25 @@ def test_live_century_counts_equal_batch_leaderboard(spark, small, scratch):
     assert_same_rows(spark_rows(result, cols), spark_rows(expected, cols), label="centuries")
 
 
-def test_live_match_scoreline_equals_batch_frames(spark, small, scratch):
+def test_live_match_scoreline_equals_batch_frames_across_restart(spark, small, scratch):
+    paths = _split_feed(spark, small, "scores", 3, posixpath.join(scratch, "pieces"))
+    feed, add = _stream_dir(spark, paths, "scores", scratch)
     m, s = read_table(spark, small, "matches"), read_table(spark, small, "scores")
-    result = ss.live_match_scoreline(spark, read_stream(spark, small, "scores"), m, posixpath.join(scratch, "job"))
+    out = posixpath.join(scratch, "job")
+    add()
+    ss.live_match_scoreline(spark, _stream(spark, feed, "scores"), m, out)
+    add()
+    add()
+    result = ss.live_match_scoreline(spark, _stream(spark, feed, "scores"), m, out)
     fr = base.frame_results(s, m).where("complete")
     per = fr.groupBy("match_id", "player1_name", "player2_name").agg(
         F.count(F.lit(1)).alias("frames_complete"),
         F.count_if(F.col("frame_winner") == 1).alias("frames_won1"),
         F.count_if(F.col("frame_winner") == 2).alias("frames_won2"))
-    cols = ["match_id", "player1_name", "player2_name", "frames_complete", "frames_won1", "frames_won2"]
+    last = base.score_rows(s).groupBy("match_id").agg(F.max("loaded_at").alias("last_loaded_at"))
+    per = per.join(last, "match_id")
+    cols = ["match_id", "player1_name", "player2_name", "frames_complete", "frames_won1", "frames_won2",
+            "last_loaded_at"]
     assert_same_rows(spark_rows(result, cols), spark_rows(per, cols), label="scoreline")
 
 
