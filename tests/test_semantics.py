@@ -198,3 +198,19 @@ def test_quality_counts(spark, history):
     assert got[("scores", "bad_break")] == 5
     assert got[("scores", "unattributed")] == 1
     assert len(got) == 14
+
+
+def test_sql_over_registered_views_equals_dataframe_reports(spark, history):
+    from framewise.sources.catalog import drop_views, register_views
+    names = register_views(spark, history, prefix="hist_")
+    try:
+        by_sql = spark.sql("SELECT player, count(*) AS century_breaks FROM hist_player_breaks "
+                           "WHERE break_ >= 100 GROUP BY player")
+        assert _rows(by_sql, "player", "century_breaks") == _rows(
+            jobs.century_leaderboard(spark, history), "player", "century_breaks")
+        holders = spark.sql("SELECT * FROM hist_title_holders")
+        assert _rows(holders, "player", "tournament_wins") == _rows(
+            jobs.title_holders(spark, history), "player", "tournament_wins")
+    finally:
+        drop_views(spark, names)
+    assert not spark.catalog.tableExists("hist_match_results")
