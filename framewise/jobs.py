@@ -220,6 +220,14 @@ def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                     bk.century_leaderboard(br), bk.highest_break_per_player(br))
 
 
+def stage_win_rates(spark: SparkSession, data_dir: str, min_matches: int = 20) -> DataFrame:
+    return pl.stage_win_rates(participant_rows(spark, data_dir), min_matches=min_matches)
+
+
+def title_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.title_gaps(_mr(spark, data_dir))
+
+
 def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.approx_distinct_opponents(participant_rows(spark, data_dir))
 

@@ -11,6 +11,7 @@ from framewise.functions.text import clean, concat_text, fold
 from framewise.operators.sides import unfold_sides
 from framewise.operators.windows import running_max
 from framewise.plans.base import player_register_names
+from framewise.plans.base import title_rows as base_title_rows
 
 
 def head_to_head_records(pr: DataFrame) -> DataFrame:
@@ -208,3 +209,35 @@ def approx_players_per_edition(pr: DataFrame, rsd: float = 0.015) -> DataFrame:
     return pr.groupBy("tournament_name", "year").agg(
         F.approx_count_distinct("player", rsd).alias("players"),
         F.count_distinct("match_id").alias("matches"))
+
+
+def stage_win_rates(pr: DataFrame, min_matches: int = 20) -> DataFrame:
+    """Per player and stage (compared ignoring case and spaces), the professional record at that stage.
+
+    Shows where in a draw a player converts or falls away: a high last-32
+    rate with a low semi-final rate is a player who reaches but rarely wins
+    the late rounds.  Only (player, stage) pairs with at least
+    ``min_matches`` matches are kept, so rates rest on a real sample.
+    """
+    r = F.col("result")
+    rows = pr.where(is_pro("status") & F.col("stage").isNotNull())
+    g = rows.groupBy("player", fold("stage").alias("stage")).agg(
+        F.count(F.lit(1)).alias("matches"), count_when(r == "W").alias("wins"),
+        count_when(r == "L").alias("losses"), count_when(r == "D").alias("draws"))
+    return g.where(F.col("matches") >= min_matches).withColumn("win_percentage", pct("wins", "matches"))
+
+
+def title_gaps(mr: DataFrame) -> DataFrame:
+    """Per title holder, the span of their titles and the longest wait between two of them.
+
+    Titles with a known year are ordered per player; ``longest_gap_years``
+    is the largest difference between consecutive title years (0 when all
+    titles fall in one year, null with a single title).  Each player's window
+    partition holds only their own titles.
+    """
+    titles = base_title_rows(mr).where(F.col("year").isNotNull()).select(F.col("winner").alias("player"), "year")
+    w = Window.partitionBy("player").orderBy("year")
+    gaps = titles.withColumn("_gap", F.col("year") - F.lag("year").over(w))
+    return gaps.groupBy("player").agg(
+        F.count(F.lit(1)).alias("titles"), F.min("year").alias("first_title_year"),
+        F.max("year").alias("last_title_year"), F.max("_gap").alias("longest_gap_years"))

@@ -214,3 +214,9 @@ def test_sql_over_registered_views_equals_dataframe_reports(spark, history):
     finally:
         drop_views(spark, names)
     assert not spark.catalog.tableExists("hist_match_results")
+
+
+def test_title_gaps_within_one_season_are_zero(spark, history):
+    got = _rows(jobs.title_gaps(spark, history), "player", "titles", "first_title_year", "last_title_year",
+                "longest_gap_years")
+    assert got == [("Ann", 2, 2019, 2019, 0), ("Bob", 2, 2020, 2020, 0)]
