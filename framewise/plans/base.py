@@ -143,11 +143,12 @@ def player_breaks(scores: DataFrame, matches: DataFrame, tournaments: DataFrame,
     resolved to the match's player 1 (side 1) or player 2 (any other side),
     shown in the register's spelling when the name is registered.
     """
-    # Hash-partitioning the cells by match_id once serves both the removal of repeats and the join with
-    # the matches, which is keyed the same way: one shuffle of the break cells instead of two.
+    # Repeats are removed by an aggregate on the whole row key, combined map-side before the shuffle, so
+    # even a match holding a large share of the feed is spread over many tasks; the join on match_id
+    # that follows is left to AQE, which splits skewed partitions.
     cells = (scores.where(F.col("breaks_50plus_str").isNotNull() & (F.col("match_id") != UNATTRIBUTED_MATCH))
              .where(break_text_kind("breaks_50plus_str").isin("value", "list"))
-             .select(*SCORE_ROW_KEY).repartition("match_id").dropDuplicates(SCORE_ROW_KEY))
+             .select(*SCORE_ROW_KEY).dropDuplicates(SCORE_ROW_KEY))
     m = pro_current_matches(matches, tournaments).select(
         "match_id", "tournament_name", "year", clean("stage").alias("stage"),
         clean("player1_name").alias("_p1"), clean("player2_name").alias("_p2"))

@@ -97,7 +97,7 @@ def scores_stream_hourly_volume(spark: SparkSession, stream: DataFrame, out_dir:
 
 
 SCORELINE_STATE = T.StructType([
-    T.StructField("rows", T.StringType()),
+    T.StructField("cells", T.StringType()),
     T.StructField("last_loaded_at", T.TimestampType()),
 ])
 
@@ -113,38 +113,41 @@ SCORELINE = T.StructType([
 def _scoreline_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold one match's new score rows into its state and emit its running scoreline.
 
-    The state keeps each distinct frame-side row once, with the greatest
-    delivery time of its copies, so the result does not depend on the order
-    in which copies arrive; it is bounded by the frames of one match.
+    The state holds one entry per frame side: the side's largest score and
+    the latest delivery time of its rows.  Both are maxima, so repeated rows
+    and the order in which rows arrive change nothing, and the state is
+    bounded by the frames of one match however many rows the feed sends.
+    Each Arrow batch is reduced per frame side with pandas before folding.
     """
-    seen: dict[str, list] = {}
+    cells: dict[str, list] = {}
     if state.exists:
-        rows_json, last = state.get
-        seen = json.loads(rows_json)
+        cells = json.loads(state.get[0])
     for pdf in batches:
-        for frame, player, score, text, loaded in zip(pdf["frame"], pdf["player"], pdf["score"],
-                                                      pdf["breaks_50plus_str"], pdf["loaded_at"]):
-            score = None if pd.isna(score) else int(score)
-            text = None if text is None or (isinstance(text, float) and pd.isna(text)) else str(text)
-            k = json.dumps([int(frame), int(player), score, text])
-            t = pd.Timestamp(loaded).value
-            if k not in seen or t > seen[k][0]:
-                seen[k] = [t]
+        part = pd.DataFrame({"frame": pdf["frame"].astype("int64"), "player": pdf["player"].astype("int64"),
+                             "score": pdf["score"].astype("float64"),
+                             "t": pdf["loaded_at"].values.astype("datetime64[ns]").astype("int64")})
+        reduced = part.groupby(["frame", "player"]).agg(score=("score", "max"), t=("t", "max"))
+        for (frame, player), score, t in zip(reduced.index, reduced["score"], reduced["t"]):
+            k = f"{frame}:{player}"
+            s = None if pd.isna(score) else int(score)
+            old = cells.get(k)
+            if old is None:
+                cells[k] = [s, int(t)]
+                continue
+            if s is not None and (old[0] is None or s > old[0]):
+                old[0] = s
+            old[1] = max(old[1], int(t))
     best: dict[tuple, int | None] = {}
-    present: set[tuple] = set()
-    for k in seen:
-        frame, player, score, _ = json.loads(k)
-        present.add((frame, player))
-        cur = best.get((frame, player))
-        if score is not None and (cur is None or score > cur):
-            best[(frame, player)] = score
-    frames = {f for f, p in present if (f, 1) in present and (f, 2) in present}
-    won1 = sum(1 for f in frames if best.get((f, 1)) is not None and best.get((f, 2)) is not None
+    for k, (score, _) in cells.items():
+        frame, player = (int(x) for x in k.split(":"))
+        best[(frame, player)] = score
+    frames = {f for f, p in best if p == 1 and (f, 2) in best}
+    won1 = sum(1 for f in frames if best[(f, 1)] is not None and best[(f, 2)] is not None
                and best[(f, 1)] > best[(f, 2)])
-    won2 = sum(1 for f in frames if best.get((f, 1)) is not None and best.get((f, 2)) is not None
+    won2 = sum(1 for f in frames if best[(f, 1)] is not None and best[(f, 2)] is not None
                and best[(f, 2)] > best[(f, 1)])
-    last = pd.Timestamp(max(v[0] for v in seen.values()))
-    state.update((json.dumps(seen), last.to_pydatetime()))
+    last = pd.Timestamp(max(v[1] for v in cells.values()))
+    state.update((json.dumps(cells), last.to_pydatetime()))
     yield pd.DataFrame({"match_id": [int(key[0])], "frames_complete": [len(frames)], "frames_won1": [won1],
                         "frames_won2": [won2], "last_loaded_at": [last]})
 
@@ -158,7 +161,7 @@ def live_match_scoreline(spark: SparkSession, stream: DataFrame, matches: DataFr
     latest emitted scoreline per match, named from the current match table.
     """
     rows = (stream.where((F.col("match_id") != UNATTRIBUTED_MATCH) & F.col("player").isin(1, 2))
-            .select(*SCORE_ROW_KEY, "loaded_at"))
+            .select("match_id", "frame", "player", "score", "loaded_at"))
     lines = rows.groupBy("match_id").applyInPandasWithState(
         _scoreline_update, SCORELINE, SCORELINE_STATE, "update", GroupStateTimeout.NoTimeout)
     log = posixpath.join(out_dir, "scorelines")
