@@ -117,18 +117,14 @@ def _scoreline_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -
     the latest delivery time of its rows.  Both are maxima, so repeated rows
     and the order in which rows arrive change nothing, and the state is
     bounded by the frames of one match however many rows the feed sends.
-    Each Arrow batch is reduced per frame side with pandas before folding.
     """
     cells: dict[str, list] = {}
     if state.exists:
         cells = json.loads(state.get[0])
     for pdf in batches:
-        part = pd.DataFrame({"frame": pdf["frame"].astype("int64"), "player": pdf["player"].astype("int64"),
-                             "score": pdf["score"].astype("float64"),
-                             "t": pdf["loaded_at"].values.astype("datetime64[ns]").astype("int64")})
-        reduced = part.groupby(["frame", "player"]).agg(score=("score", "max"), t=("t", "max"))
-        for (frame, player), score, t in zip(reduced.index, reduced["score"], reduced["t"]):
-            k = f"{frame}:{player}"
+        times = pdf["loaded_at"].values.astype("datetime64[ns]").astype("int64")
+        for frame, player, score, t in zip(pdf["frame"], pdf["player"], pdf["score"], times):
+            k = f"{int(frame)}:{int(player)}"
             s = None if pd.isna(score) else int(score)
             old = cells.get(k)
             if old is None:
