@@ -1,4 +1,5 @@
-"""Each query that has a DuckDB statement beside its code must return the same rows as it."""
+"""Each query that has a DuckDB statement beside its code must return the same rows as it,
+on the sf0.01 sample and on the small copy of the tables full of nulls, repeats and repeated keys."""
 
 from __future__ import annotations
 
@@ -15,9 +16,12 @@ TABLES = ("players", "tournaments", "matches", "scores")
 STATEMENTS = sorted(f.name[:-4] for f in resources.files("framewise.plans").iterdir() if f.name.endswith(".sql"))
 
 
-@pytest.fixture(scope="module")
-def sample(data_root) -> str:
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sample(request, data_root) -> str:
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
 
 
 @pytest.fixture(scope="module")
