@@ -1,4 +1,4 @@
-"""Rates and rounding used by the reports."""
+"""Rates and rounding used by the reports, and UTC calendar buckets of delivery times."""
 
 from __future__ import annotations
 
@@ -33,3 +33,13 @@ def count_when(cond: Column) -> Column:
 def sum_when(cond: Column) -> Column:
     """Rows meeting ``cond``; NULL when none does."""
     return F.sum(F.when(cond, F.lit(1))).cast("bigint")
+
+
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour_start(ts: str | Column) -> Column:
+    """The start of the whole UTC hour holding a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(col_(ts)) / F.lit(3_600_000_000)) * F.lit(3_600))

@@ -18,6 +18,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framewise.functions.numeric import utc_day
 from framewise.operators.dedup import latest_per_key
 from framewise.plans.base import UNATTRIBUTED_MATCH
 from framewise.sources.schemas import MATCH_FIELDS, SCORE_ROW_KEY
@@ -27,7 +28,7 @@ from framewise.sources.storage import path_exists
 
 def _day() -> F.Column:
     """The delivery day of a row: the UTC calendar date of its ``loaded_at``."""
-    return F.to_date("loaded_at")
+    return utc_day("loaded_at")
 
 
 def delivery_days(feed: DataFrame) -> list:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from framewise.functions.numeric import utc_hour_start
 from framewise.functions.rules import CENTURY, is_pro
 from framewise.functions.text import break_text_kind, clean, fold, parse_breaks
 from framewise.operators.windows import prior_max_by_position
@@ -49,7 +50,7 @@ def hourly_volume(batch: DataFrame, carried_max, delay: str = "3 days") -> tuple
         prior = F.greatest(prior, F.lit(carried_max).cast("timestamp"))
     late = F.coalesce(F.col("loaded_at") < prior - F.expr(f"INTERVAL {delay}"), F.lit(False))
     counted = scanned.select(
-        F.when(late, F.lit(None)).otherwise(F.date_trunc("hour", "loaded_at")).alias("window_start"),
+        F.when(late, F.lit(None)).otherwise(utc_hour_start("loaded_at")).alias("window_start"),
         F.size(parse_breaks("breaks_50plus_str")).alias("_breaks"))
     counts = counted.groupBy("window_start").agg(F.count(F.lit(1)).alias("rows"),
                                                  F.sum("_breaks").cast("bigint").alias("breaks"))

@@ -220,3 +220,17 @@ def test_title_gaps_within_one_season_are_zero(spark, history):
     got = _rows(jobs.title_gaps(spark, history), "player", "titles", "first_title_year", "last_title_year",
                 "longest_gap_years")
     assert got == [("Ann", 2, 2019, 2019, 0), ("Bob", 2, 2020, 2020, 0)]
+
+
+def test_delivery_buckets_are_utc_whatever_the_session_zone(spark):
+    from framewise.functions.numeric import utc_day, utc_hour_start
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        # 2020-01-01 23:45:10 UTC is already 2 January, 05:15 in a +05:30 zone.
+        df = spark.sql("SELECT TIMESTAMP'2020-01-01 23:45:10 UTC' AS t")
+        row = df.select(utc_day("t").alias("d"), F.unix_seconds(utc_hour_start("t")).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row["d"] == dt.date(2020, 1, 1)
+    assert row["h"] == int(dt.datetime(2020, 1, 1, 23, tzinfo=dt.timezone.utc).timestamp())
