@@ -208,6 +208,11 @@ def test_sql_over_registered_views_equals_dataframe_reports(spark, history):
                            "WHERE break_ >= 100 GROUP BY player")
         assert _rows(by_sql, "player", "century_breaks") == _rows(
             jobs.century_leaderboard(spark, history), "player", "century_breaks")
+        chained = spark.sql("WITH pro AS (SELECT * FROM hist_match_results WHERE lower(status) = 'professional'), "
+                            "finals AS (SELECT winner FROM pro WHERE stage = 'Final') "
+                            "SELECT winner AS player, count(*) AS tournament_wins FROM finals GROUP BY winner")
+        assert _rows(chained, "player", "tournament_wins") == _rows(
+            jobs.title_holders(spark, history), "player", "tournament_wins")
         holders = spark.sql("SELECT * FROM hist_title_holders")
         assert _rows(holders, "player", "tournament_wins") == _rows(
             jobs.title_holders(spark, history), "player", "tournament_wins")
