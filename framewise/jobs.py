@@ -274,60 +274,59 @@ def match_frame_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.match_frame_reconciliation(frame_results(spark, data_dir), read_table(spark, data_dir, "matches"))
 
 
-# Loaders and incremental loads; each run writes beneath the session's checkpoint folder.
+# Loaders and incremental loads; a named folder is loaded further or resumed, else each run
+# writes to a new one beneath the session's checkpoint folder.
 
-def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ld.load_players(spark, data_dir, run_folder(spark, "load_players"))
+def load_players(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    return ld.load_players(spark, data_dir, folder or run_folder(spark, "load_players"))
 
 
-def load_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ld.load_tournaments(spark, data_dir, run_folder(spark, "load_tournaments"))
+def load_tournaments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    return ld.load_tournaments(spark, data_dir, folder or run_folder(spark, "load_tournaments"))
 
 
-def load_matches_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ld.load_matches_latest(spark, data_dir, run_folder(spark, "load_matches_latest"))
+def load_matches_latest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    return ld.load_matches_latest(spark, data_dir, folder or run_folder(spark, "load_matches_latest"))
 
 
-def load_scores_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ld.load_scores_clean(spark, data_dir, run_folder(spark, "load_scores_clean"))
+def load_scores_clean(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    return ld.load_scores_clean(spark, data_dir, folder or run_folder(spark, "load_scores_clean"))
 
 
-def matches_incremental_merge(spark: SparkSession, data_dir: str, days_per_step: int = 120) -> DataFrame:
+def matches_incremental_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     feed = read_table(spark, data_dir, "matches")
-    table = run_folder(spark, "matches_incremental_merge")
-    return inc.apply_in_steps(spark, feed, table, inc.merge_match_deliveries, days_per_step)
+    return inc.merge_match_deliveries(spark, feed, folder or run_folder(spark, "matches_incremental_merge"))
 
 
-def scores_incremental_append(spark: SparkSession, data_dir: str, days_per_step: int = 120) -> DataFrame:
+def scores_incremental_append(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     feed = read_table(spark, data_dir, "scores")
-    table = run_folder(spark, "scores_incremental_append")
-    return inc.apply_in_steps(spark, feed, table, inc.append_score_deliveries, days_per_step)
+    return inc.append_score_deliveries(spark, feed, folder or run_folder(spark, "scores_incremental_append"))
 
 
 # Streaming jobs: each run streams the feed folder to completion (availableNow) and returns its table.
 
-def matches_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def matches_stream_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     return sm.matches_stream_upsert(spark, read_stream(spark, data_dir, "matches"),
-                                    run_folder(spark, "matches_stream_upsert"))
+                                    folder or run_folder(spark, "matches_stream_upsert"))
 
 
-def title_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_alerts_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     t, p = (read_table(spark, data_dir, n) for n in ("tournaments", "players"))
     return sm.title_alerts_stream(spark, read_stream(spark, data_dir, "matches"), t, p,
-                                  run_folder(spark, "title_alerts_stream"))
+                                  folder or run_folder(spark, "title_alerts_stream"))
 
 
-def scores_stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def scores_stream_hourly_volume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     return ss.scores_stream_hourly_volume(spark, read_stream(spark, data_dir, "scores", max_files_per_trigger=1),
-                                          run_folder(spark, "scores_stream_hourly_volume"))
+                                          folder or run_folder(spark, "scores_stream_hourly_volume"))
 
 
-def live_match_scoreline(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_match_scoreline(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     return ss.live_match_scoreline(spark, read_stream(spark, data_dir, "scores"),
-                                   read_table(spark, data_dir, "matches"), run_folder(spark, "live_match_scoreline"))
+                                   read_table(spark, data_dir, "matches"), folder or run_folder(spark, "live_match_scoreline"))
 
 
-def live_century_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_century_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     m, t, p = (read_table(spark, data_dir, n) for n in ("matches", "tournaments", "players"))
     return ss.live_century_counts(spark, read_stream(spark, data_dir, "scores"), m, t, p,
-                                  run_folder(spark, "live_century_counts"))
+                                  folder or run_folder(spark, "live_century_counts"))

@@ -1,21 +1,19 @@
 """Incremental loads: apply daily deliveries of the feed to stored tables.
 
-A delivery is the rows whose ``loaded_at`` falls on one UTC calendar day.
-Deliveries are applied in day order; after each step the last applied day
-is recorded next to the table.  A step writes a new snapshot folder named
-after the last day it covers and only then records that day, so a stop at
-any moment leaves the previous snapshot in force, and rerunning a step
-rewrites the same folder with the same rows.  Several pending deliveries can
-be applied in one step: merging by "newest row wins" (matches) or "first
-copy wins" (scores) gives the same table whether days arrive one by one or
-together.
+A delivery is the rows whose ``loaded_at`` falls on one UTC calendar day. The
+stored table keeps every delivery apart, so a load writes only the days that
+are new or have grown since they were last applied, whenever their late rows
+arrive, and the rows of other days are neither read nor written again. What
+was applied is recorded after it is written, with its number of rows: a load
+that stops halfway leaves no trace in the table, and the next one repeats it.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.functions.numeric import utc_day
@@ -24,96 +22,70 @@ from framewise.plans.base import UNATTRIBUTED_MATCH
 from framewise.sources.schemas import MATCH_FIELDS, SCORE_ROW_KEY
 from framewise.sources.storage import path_exists
 
+_PROGRESS = "day date, received long, step int, load string"
 
 
-def _day() -> F.Column:
-    """The delivery day of a row: the UTC calendar date of its ``loaded_at``."""
-    return utc_day("loaded_at")
+def applied(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per applied delivery day: the number of its rows in the feed and the load that holds it. One row per day."""
+    path = posixpath.join(table_dir, "_progress")
+    log = spark.read.schema(_PROGRESS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], _PROGRESS)
+    return log.groupBy("day").agg(F.max(F.struct("step", "received", "load")).alias("last")).select("day", "last.*")
 
 
-def delivery_days(feed: DataFrame) -> list:
-    """The delivery days present in the feed, in order (one small row per day)."""
-    return [r[0] for r in feed.select(_day().alias("d")).distinct().orderBy("d").collect()]
-
-
-def last_applied(spark: SparkSession, table_dir: str):
-    """The last delivery day recorded for the stored table, or None."""
-    marker = posixpath.join(table_dir, "_progress")
-    if not path_exists(spark, marker):
+def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The rows of every day from the load that applied it last."""
+    current = applied(spark, table_dir).select("load", "day")
+    loads = [r[0] for r in current.select("load").distinct().collect()]
+    if not loads:
         return None
-    return spark.read.parquet(marker).agg(F.max("day")).first()[0]
-
+    folder = posixpath.join(table_dir, "loads")
+    rows = spark.read.option("basePath", folder).parquet(*[posixpath.join(folder, f"load={name}") for name in loads])
+    return rows.join(F.broadcast(current), ["load", "day"], "left_semi").drop("load", "day")
 
-def _snapshot(table_dir: str, day) -> str:
-    return posixpath.join(table_dir, "snapshots", f"day={day.isoformat()}")
 
-
-def _record(spark: SparkSession, table_dir: str, day) -> None:
-    spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(posixpath.join(table_dir, "_progress"))
+def _apply_changed_days(spark: SparkSession, feed: DataFrame, table_dir: str, until, reduce) -> DataFrame:
+    """Write the days of ``feed`` up to ``until`` that have more or fewer rows than when last applied."""
+    received = feed.groupBy(utc_day("loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("received"))
+    if until is not None:
+        received = received.where(F.col("day") <= F.lit(until))
+    known = {r["day"]: (r["received"], r["step"]) for r in applied(spark, table_dir).collect()}
+    changed = [r for r in received.orderBy("day").collect() if known.get(r["day"], (None,))[0] != r["received"]]
+    if changed:
+        days = spark.createDataFrame([(r["day"],) for r in changed], "day date")
+        rows = feed.withColumn("day", utc_day("loaded_at")).join(F.broadcast(days), "day")
+        load = uuid.uuid4().hex
+        reduce(rows).hint("rebalance", "day").write.partitionBy("day").parquet(posixpath.join(table_dir, "loads", f"load={load}"))
+        step = 1 + max((s for _, s in known.values()), default=0)
+        spark.createDataFrame([(r["day"], r["received"], step, load) for r in changed], _PROGRESS).coalesce(1).write.mode(
+            "append").parquet(posixpath.join(table_dir, "_progress"))
+    stored = _stored(spark, table_dir)
+    return reduce(feed.limit(0).withColumn("day", utc_day("loaded_at"))).drop("day") if stored is None else stored
 
 
-def _stored(spark: SparkSession, table_dir: str):
-    day = last_applied(spark, table_dir)
-    return None if day is None else spark.read.parquet(_snapshot(table_dir, day))
+def _newest_first() -> list[Column]:
+    return [F.col("loaded_at").desc()] + [F.col(c).desc_nulls_last() for c in MATCH_FIELDS if c != "loaded_at"]
 
 
 def merge_match_deliveries(spark: SparkSession, feed: DataFrame, table_dir: str, until=None) -> DataFrame:
-    """Upsert all deliveries after the recorded day (up to ``until``) into the current-match table.
+    """Apply all new or grown deliveries (up to ``until``) and return the current row of every match.
 
-    A stored row is replaced only by a row with a greater ``loaded_at``;
-    match_id 0 is skipped.  Returns the stored table after the step.
+    A row is replaced only by one with a greater ``loaded_at``; match_id 0 is
+    skipped. Each stored day holds its newest row per match.
     """
-    done = last_applied(spark, table_dir)
-    pending = feed.where(F.col("match_id") != UNATTRIBUTED_MATCH)
-    if done is not None:
-        pending = pending.where(_day() > F.lit(done))
-    if until is not None:
-        pending = pending.where(_day() <= F.lit(until))
-    step_end = pending.agg(F.max(_day())).first()[0]
-    if step_end is None:
-        return _stored(spark, table_dir)
-    stored = _stored(spark, table_dir)
-    rows = pending.select(*MATCH_FIELDS)
-    if stored is not None:
-        rows = stored.select(*MATCH_FIELDS).unionByName(rows)
-    order = [F.col("loaded_at").desc()] + [F.col(c).desc_nulls_last() for c in MATCH_FIELDS if c != "loaded_at"]
-    merged = latest_per_key(rows, ["match_id"], order)
-    merged.write.mode("overwrite").parquet(_snapshot(table_dir, step_end))
-    _record(spark, table_dir, step_end)
-    return spark.read.parquet(_snapshot(table_dir, step_end))
+    rows = feed.where(F.col("match_id") != UNATTRIBUTED_MATCH)
+    newest = lambda r: latest_per_key(r, ["day", "match_id"], _newest_first()).select("day", *MATCH_FIELDS)
+    stored = _apply_changed_days(spark, rows, table_dir, until, newest)
+    return latest_per_key(stored.select(*MATCH_FIELDS), ["match_id"], _newest_first())
 
 
 def append_score_deliveries(spark: SparkSession, feed: DataFrame, table_dir: str, until=None) -> DataFrame:
-    """Append the deliveries after the recorded day (up to ``until``) to the stored score table.
+    """Apply all new or grown deliveries (up to ``until``) and return one row per distinct score row.
 
-    The table keeps one row per distinct score row key with the earliest
-    delivery time of its copies and the number of copies received.  A step
-    combines the stored rows with the pending rows in one aggregate keyed by
-    the full row key, which spreads even the unattributed match 0 evenly.
+    Each has the earliest delivery time of its copies and the number of copies
+    received. The aggregates are keyed by the full row key, which spreads even
+    the unattributed match 0 evenly.
     """
-    done = last_applied(spark, table_dir)
-    pending = feed
-    if done is not None:
-        pending = pending.where(_day() > F.lit(done))
-    if until is not None:
-        pending = pending.where(_day() <= F.lit(until))
-    step_end = pending.agg(F.max(_day())).first()[0]
-    if step_end is None:
-        return _stored(spark, table_dir)
-    new = pending.select(*SCORE_ROW_KEY, F.col("loaded_at").alias("first_loaded_at"), F.lit(1).alias("copies"))
-    stored = _stored(spark, table_dir)
-    rows = new if stored is None else stored.select(*SCORE_ROW_KEY, "first_loaded_at", "copies").unionByName(new)
-    merged = rows.groupBy(*SCORE_ROW_KEY).agg(F.min("first_loaded_at").alias("first_loaded_at"),
-                                             F.sum("copies").cast("int").alias("copies"))
-    merged.write.mode("overwrite").parquet(_snapshot(table_dir, step_end))
-    _record(spark, table_dir, step_end)
-    return spark.read.parquet(_snapshot(table_dir, step_end))
-
-
-def apply_in_steps(spark: SparkSession, feed: DataFrame, table_dir: str, step, days_per_step: int) -> DataFrame:
-    """Catch a stored table up with the feed, ``days_per_step`` deliveries per step."""
-    days = delivery_days(feed)
-    out = None
-    for i in range(days_per_step - 1, len(days) + days_per_step - 1, days_per_step):
-        out = step(spark, feed, table_dir, until=days[min(i, len(days) - 1)])
-    return out
+    once = lambda r: r.groupBy("day", *SCORE_ROW_KEY).agg(F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("copies"))
+    stored = _apply_changed_days(spark, feed, table_dir, until, once)
+    return stored.groupBy(*SCORE_ROW_KEY).agg(
+        F.min("first_loaded_at").alias("first_loaded_at"), F.sum("copies").cast("int").alias("copies"))

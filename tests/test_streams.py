@@ -10,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from framewise import jobs
+from framewise.functions.numeric import utc_day
 from framewise.plans import base, breaks
 from framewise.sources import incremental
 from framewise.sources.readers import read_stream, read_table
@@ -139,14 +141,18 @@ def test_title_alerts_final_state(spark, small, scratch):
     assert got == want
 
 
+def _halfway(feed):
+    days = [r[0] for r in feed.select(utc_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+    return days[len(days) // 2]
+
+
 def test_incremental_merge_equals_batch_and_reruns_cleanly(spark, small, scratch):
     feed = read_table(spark, small, "matches")
     table = posixpath.join(scratch, "current")
-    days = incremental.delivery_days(feed)
-    incremental.merge_match_deliveries(spark, feed, table, until=days[len(days) // 2])
+    incremental.merge_match_deliveries(spark, feed, table, until=_halfway(feed))
     # A rerun of the same step after a stop leaves the table as it was.
-    incremental.merge_match_deliveries(spark, feed, table, until=days[len(days) // 2])
-    result = incremental.merge_match_deliveries(spark, feed, table)
+    incremental.merge_match_deliveries(spark, feed, table, until=_halfway(feed))
+    result = jobs.matches_incremental_merge(spark, small, table)
     expected = base.current_matches(feed)
     assert_same_rows(spark_rows(result, MATCH_FIELDS), spark_rows(expected, MATCH_FIELDS), label="merge")
 
@@ -154,8 +160,20 @@ def test_incremental_merge_equals_batch_and_reruns_cleanly(spark, small, scratch
 def test_incremental_append_counts_every_copy_once(spark, small, scratch):
     feed = read_table(spark, small, "scores")
     table = posixpath.join(scratch, "scores")
-    result = incremental.apply_in_steps(spark, feed, table, incremental.append_score_deliveries, 200)
+    incremental.append_score_deliveries(spark, feed, table, until=_halfway(feed))
+    result = jobs.scores_incremental_append(spark, small, table)
     expected = feed.groupBy(*SCORE_ROW_KEY).agg(F.min("loaded_at").alias("first_loaded_at"),
                                                F.count(F.lit(1)).cast("int").alias("copies"))
     cols = [*SCORE_ROW_KEY, "first_loaded_at", "copies"]
     assert_same_rows(spark_rows(result, cols), spark_rows(expected, cols), label="append")
+
+
+@pytest.mark.parametrize("name, load", [("matches", incremental.merge_match_deliveries), ("scores", incremental.append_score_deliveries)])
+def test_incremental_loads_take_rows_that_arrive_late_for_applied_days(spark, small, scratch, name, load):
+    feed = read_table(spark, small, name).where("match_id between 0 and 400")
+    part = feed.where(F.pmod(F.xxhash64("match_id"), F.lit(3)) != 0)  # leaves rows of many days for later
+    load(spark, part, posixpath.join(scratch, "steps"))
+    result = load(spark, feed, posixpath.join(scratch, "steps"))
+    assert part.count() < feed.count()
+    at_once = load(spark, feed, posixpath.join(scratch, "once"))
+    assert_same_rows(spark_rows(result, result.columns), spark_rows(at_once, result.columns), label=name)
