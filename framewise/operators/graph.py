@@ -72,6 +72,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         change = x.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {tol} or more after {done} rounds")
     total = x.agg(F.sum("rank")).first()[0]
     return x.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
@@ -98,6 +100,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
         e = e2
         if unstable == 0:
             break
+    else:
+        raise RuntimeError(f"components are not settled after {max_rounds} rounds")
     labels = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
     out = nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     return out
@@ -145,4 +149,6 @@ def shortest_hops(edges: DataFrame, source: str, src: str = "src", dst: str = "d
         reached = _cut(reached.unionByName(found))
         if reached.where(F.col("distance") == step).limit(1).count() == 0:
             break
+    else:
+        raise RuntimeError(f"nodes are left to reach after {max_rounds} rounds")
     return reached

@@ -148,3 +148,11 @@ def test_top_break_makers_bounds(spark, sample):
         assert exact[p] <= e <= exact[p] + 0.001 * total
     unlisted = max((c for p, c in exact.items() if p not in top), default=0)
     assert min(exact[p] for p in top) >= unlisted - 0.001 * total
+
+
+def test_graph_rounds_that_run_out_raise(spark):
+    chain = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}", 1) for i in range(30)], "src string, dst string, weight int")
+    for search in (lambda: connected_components(chain, "src", "dst", max_rounds=1), lambda: shortest_hops(chain, "n00", max_rounds=2),
+                   lambda: pagerank(chain, max_rounds=1, rounds_per_job=1)):
+        with pytest.raises(RuntimeError):
+            search()
