@@ -190,13 +190,13 @@ def head_to_head_extremes(mr: DataFrame, min_frames: int = 4, min_meetings: int
     """Each title holder's best and worst regular opponent by win ratio.
 
     Meetings are professional matches with ``winner_score >= min_frames``;
-    a draw is a meeting without a win.  Opponents are ranked by
+    a draw is a meeting without a win, and a missing loser score is no draw.  Opponents are ranked by
     wins / meetings, then meetings, both descending, then name.
     """
     rows = mr.where(is_pro("status") & (F.col("winner_score") >= min_frames))
     sides = unfold_sides(rows, [
         {"player": F.col("winner"), "opponent": F.col("loser"),
-         "win": F.col("winner_score") != F.col("loser_score"), "side": F.lit(1)},
+         "win": ~F.col("winner_score").eqNullSafe(F.col("loser_score")), "side": F.lit(1)},
         {"player": F.col("loser"), "opponent": F.col("winner"), "win": F.lit(False), "side": F.lit(2)},
     ], keep=["match_id"])
     # A match against oneself is one meeting, won if the winner side won.

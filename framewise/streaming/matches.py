@@ -63,8 +63,9 @@ def title_alerts_stream(spark: SparkSession, stream: DataFrame, tournaments: Dat
     State per match_id (streaming dedup of exact repeats, then an aggregate)
     holds the latest row and the number of distinct rows received.  Each
     micro-batch resolves the touched matches against the static tournament
-    and player tables, logs their state, and publishes to ``alerts`` only
-    finals whose latest ``loaded_at`` is newer than the last published one.
+    and player tables, logs their state, and publishes to ``alerts`` finals
+    whose result is new or has changed; a match that is no longer a final is
+    published once more as ``withdrawn``.
     Returns the final state: one row per final from its latest row.
     """
     state = (stream.where(F.col("match_id") != UNATTRIBUTED_MATCH).dropDuplicates(MATCH_FIELDS)
@@ -91,13 +92,15 @@ def title_alerts_stream(spark: SparkSession, stream: DataFrame, tournaments: Dat
                         .alias("is_final")))
         write_batch(rows, state_log, batch_id)
         published = log_before(spark, alerts_log, batch_id)
-        fresh = rows.where("is_final")
+        news = F.col("is_final")
         if published is not None:
-            last = published.groupBy("match_id").agg(F.max("loaded_at").alias("_published_at"))
-            fresh = (fresh.join(last, "match_id", "left")
-                     .where(F.col("_published_at").isNull() | (F.col("loaded_at") > F.col("_published_at")))
-                     .drop("_published_at"))
-        write_batch(fresh.drop("is_final"), alerts_log, batch_id)
+            shown = ["tournament_name", "year", "champion", "runner_up", "final_score"]
+            last = published.groupBy("match_id").agg(F.max(F.struct("loaded_at", "withdrawn", *shown)).alias("_last"))
+            rows = rows.join(last, "match_id", "left")
+            same = F.struct(*shown).eqNullSafe(F.struct(*[F.col(f"_last.{c}") for c in shown]))
+            standing = F.col("_last").isNotNull() & ~F.coalesce(F.col("_last.withdrawn"), F.lit(False))
+            news = F.when(F.col("is_final"), ~(standing & same)).otherwise(standing)
+        write_batch(rows.where(news).withColumn("withdrawn", ~F.col("is_final")).drop("is_final", "_last"), alerts_log, batch_id)
 
     run_available(state, posixpath.join(out_dir, "checkpoint"), sink)
     view = latest_view(spark, state_log, ["match_id"])

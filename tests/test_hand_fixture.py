@@ -137,3 +137,25 @@ def test_century_and_maximum_thresholds_and_side_resolution(spark, tmp_path):
     # A final listed 4-6 is neither a win nor a loss for the win rates, but a title for player 1.
     assert matches.match_win_rates(mr, min_matches=0).count() == 0
     assert _rows(jobs.title_holders(spark, folder)) == [("Ann", 1, "2000 Open")]
+
+
+def test_head_to_head_counts_a_win_without_a_loser_score(spark, scratch):
+    rows = [(1, 2, "Final", "Ann", "Bob", 6, None, None, T0), (2, 2, "Group", "Ann", "Bob", 4, 4, None, T0)]
+    _write(spark, scratch, PLAYERS, TOURNAMENTS, rows, SCORES)
+    got = matches.head_to_head_extremes(jobs.match_results(spark, scratch), min_meetings=1).collect()
+    assert [(r["player"], r["opponent_name"], r["wins"], r["matches_played"]) for r in got][0] == ("Ann", "Bob", 1, 2)
+
+
+def test_title_alerts_are_repeated_only_for_news_and_survive_restarts(spark, scratch):
+    day = lambda n: T0 + dt.timedelta(days=n)
+    feed, folder = posixpath.join(scratch, "matches.parquet"), posixpath.join(scratch, "job")
+    _write(spark, scratch, PLAYERS, TOURNAMENTS, [(1, 2, "Final", "Ann", "Bob", 6, 5, None, day(0))], SCORES)
+    later = [(1, 2, "Final", "Ann", "Bob", 6, 5, None, day(1)), (1, 2, "Final", "Bob", "Ann", 6, 5, None, day(2)),
+             (1, 2, "Semi-final", "Bob", "Ann", 6, 5, None, day(3))]
+    jobs.title_alerts_stream(spark, scratch, folder)
+    for row in later:
+        spark.createDataFrame([row], SCHEMAS["matches"]).coalesce(1).write.mode("append").parquet(feed)
+        finals = jobs.title_alerts_stream(spark, scratch, folder)
+    assert finals.count() == 0
+    alerts = spark.read.option("recursiveFileLookup", True).parquet(posixpath.join(folder, "alerts")).orderBy("loaded_at").collect()
+    assert [(r["champion"], r["withdrawn"]) for r in alerts] == [("Ann", False), ("Bob", False), ("Bob", True)]
