@@ -203,7 +203,7 @@ def score(docs: DataFrame, number: np.ndarray, model: Network, id_col: str = "do
                 buckets, counts = word_buckets(block)
                 words = number[buckets].astype(np.int64)
                 each = model.log_probabilities(windows(words, counts), words)
-                total = np.bincount(np.repeat(np.arange(block.size), counts), each, block.size)
+                total = np.bincount(np.repeat(np.arange(block.size), counts), each, block.size).astype(float)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, block.size), pa.array(counts), pa.array(total)],
                                                  ["doc_id", "n_words", "log_probability"])
 
