@@ -62,6 +62,14 @@ def is_final_any_case(stage: str | Column = "stage") -> Column:
     return fold(stage) == FINAL.lower()
 
 
+def spelled_as(c: str | Column, values) -> Column:
+    """The one of ``values`` that equals ``c`` ignoring case and surrounding spaces, in its own spelling; else NULL."""
+    out = F.lit(None).cast("string")
+    for value in reversed(values):
+        out = F.when(fold(c) == value.strip().lower(), F.lit(value)).otherwise(out)
+    return out
+
+
 def in_folded(c: str | Column, values) -> Column:
     """Membership that ignores case and surrounding spaces."""
     return fold(c).isin([v.strip().lower() for v in values])

@@ -24,16 +24,6 @@ def fold(c: str | Column) -> Column:
     return F.lower(F.trim(col_(c)))
 
 
-def same_text(c: str | Column, text: str) -> Column:
-    """Equality that ignores case and surrounding spaces."""
-    return fold(c) == text.strip().lower()
-
-
-def same_case_insensitive(c: str | Column, text: str) -> Column:
-    """Equality that ignores case only."""
-    return F.lower(col_(c)) == text.lower()
-
-
 def concat_text(*parts: str | Column) -> Column:
     """Join values as text, treating NULL as empty text."""
     return F.concat_ws("", *[col_(p).cast("string") if not isinstance(p, str) else F.lit(p) for p in parts])

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.plans import base, breaks as bk, extracts as ex, graphs as gr, matches as mt, players as pl
-from framewise.plans import quality as qa
-from framewise.sources import incremental as inc, loaders as ld
+from framewise.plans import base, breaks as bk, extracts as ex, form as fm, graphs as gr, matches as mt, players as pl
+from framewise.plans import quality as qa, scorelines as sl, versions as vs
+from framewise.sources import extracts as tx, incremental as inc, loaders as ld
 from framewise.sources.readers import read_ordered, read_stream, read_table
-from framewise.sources.storage import run_folder
+from framewise.sources.storage import read_written, run_folder, write_table
 from framewise.streaming import matches as sm, scores as ss
 
 
@@ -162,6 +162,12 @@ def country_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.country_participation(_mr(spark, data_dir), read_table(spark, data_dir, "tournaments"))
 
 
+def chart_extracts_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the three chart datasets as text into ``folder`` and report what each holds."""
+    extracts = {f.__name__: f(spark, data_dir) for f in (final_progressions, entry_outcomes, country_participation)}
+    return tx.export_extracts(spark, extracts, folder or run_folder(spark, "chart_extracts_export"))
+
+
 # Player reports.
 
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,6 +242,42 @@ def approx_players_per_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.approx_players_per_edition(participant_rows(spark, data_dir))
 
 
+# Close matches, form and forecasts.
+
+def frame_margin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sl.frame_margin_distribution(_mr(spark, data_dir))
+
+
+def lead_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sl.lead_conversion_rates(_mr(spark, data_dir), read_table(spark, data_dir, "scores"))
+
+
+def player_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sl.player_comebacks(_mr(spark, data_dir), read_table(spark, data_dir, "scores"))
+
+
+def edition_field_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    pr = participant_rows(spark, data_dir)
+    return fm.edition_field_strength(pr, pl.player_season_records(pr))
+
+
+def longest_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fm.longest_win_streaks(participant_rows(spark, data_dir), read_table(spark, data_dir, "sessions"))
+
+
+def match_outcome_forecast(spark: SparkSession, data_dir: str, first_year: int = 2016, folder: str | None = None) -> DataFrame:
+    """Learn players' strengths from the seasons before ``first_year``, keep them in ``folder``, forecast the later matches."""
+    decided = fm.decided_matches(_mr(spark, data_dir))
+    path = (folder or run_folder(spark, "match_outcome_forecast")) + "/strengths"
+    write_table(fm.player_strengths(decided.where(F.col("year") < first_year)), path)
+    later = fm.forecast(decided.where(F.col("year") >= first_year), read_written(spark, path))
+    return later.select("match_id", "year", "player", "opponent", "won", "win_probability")
+
+
+def match_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vs.match_version_history(read_table(spark, data_dir, "matches"))
+
+
 # Graph reports.
 
 def player_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

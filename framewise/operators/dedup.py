@@ -1,4 +1,4 @@
-"""Choosing one row per key: latest versions and first copies."""
+"""Choosing one row per key: latest versions."""
 
 from __future__ import annotations
 
@@ -18,20 +18,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) == 1).drop(rank_col)
-
-
-def versions_per_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str = "versions") -> DataFrame:
-    """Number of distinct rows delivered per key."""
-    return df.select(*cols).distinct().groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias(name))
-
-
-def first_copies(df: DataFrame, key: Sequence[str], time_col: str, first_name: str | None = None,
-                 copies_name: str | None = None) -> DataFrame:
-    """One row per distinct ``key``: the earliest ``time_col`` of its copies and how many copies there were.
-
-    A plain aggregate, so repeats are combined map-side before the shuffle.
-    """
-    aggs = [F.min(time_col).alias(first_name or time_col)]
-    if copies_name:
-        aggs.append(F.count(F.lit(1)).cast("int").alias(copies_name))
-    return df.groupBy(*key).agg(*aggs)

@@ -168,7 +168,15 @@ def player_register_names(players: DataFrame) -> DataFrame:
 
 
 def frame_results(scores: DataFrame, matches: DataFrame) -> DataFrame:
-    """Both sides of every frame of a current match on one row.
+    """Both sides of every frame of a current match on one row, with the players' names."""
+    m = current_matches(matches).select("match_id", clean("player1_name").alias("player1_name"),
+                                        clean("player2_name").alias("player2_name"))
+    return frame_points(scores).join(m, "match_id").select(
+        "match_id", "frame", "player1_name", "player2_name", "points1", "points2", "frame_winner", "complete")
+
+
+def frame_points(scores: DataFrame) -> DataFrame:
+    """Both sides of every frame on one row: ``match_id, frame, points1, points2, frame_winner, complete``.
 
     ``points1``/``points2`` are the largest score of each side (NULL when the
     side has no row or no score), ``frame_winner`` the side with more points
@@ -181,10 +189,8 @@ def frame_results(scores: DataFrame, matches: DataFrame) -> DataFrame:
                       F.max(F.when(F.col("player") == 2, F.col("score"))).alias("points2"),
                       F.max(F.when(F.col("player") == 1, F.lit(True))).alias("_has1"),
                       F.max(F.when(F.col("player") == 2, F.lit(True))).alias("_has2")))
-    m = current_matches(matches).select("match_id", clean("player1_name").alias("player1_name"),
-                                        clean("player2_name").alias("player2_name"))
     p1, p2 = F.col("points1"), F.col("points2")
-    return per_frame.join(m, "match_id").select(
-        "match_id", "frame", "player1_name", "player2_name", "points1", "points2",
+    return per_frame.select(
+        "match_id", "frame", "points1", "points2",
         F.when(p1 > p2, 1).when(p1 < p2, 2).when(p1 == p2, 0).alias("frame_winner"),
         (F.coalesce("_has1", F.lit(False)) & F.coalesce("_has2", F.lit(False))).alias("complete"))

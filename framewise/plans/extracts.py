@@ -18,7 +18,7 @@ def final_progressions(mr: DataFrame, scores: DataFrame, event: str = WORLD_CHAM
     """After each frame of each final of ``event``, frames won so far by the listed winner.
 
     Score rows are narrowed to the finals (a semi-join against a handful of
-    matches) before the two sides of each frame are paired.  The running
+    matches) and grouped by frame, which pairs its two sides in one scan.  The running
     count is partitioned by year, so two finals in one year share one count,
     unless ``per_match`` is set.
     """
@@ -26,9 +26,11 @@ def final_progressions(mr: DataFrame, scores: DataFrame, event: str = WORLD_CHAM
         "match_id", "year", "winner", "loser")
     rows = (score_rows(scores).join(finals.select("match_id"), "match_id", "left_semi")
             .select(*SCORE_ROW_KEY).distinct())
-    one = rows.where(F.col("player") == 1).select("match_id", "frame", F.col("score").alias("s1"))
-    two = rows.where(F.col("player") == 2).select("match_id", "frame", F.col("score").alias("s2"))
-    frames = one.join(two, ["match_id", "frame"]).join(finals, "match_id")
+    # Structs keep missing scores in the lists; different rows of one side are all paired with the other's.
+    of_side = lambda side, name: F.collect_list(F.when(F.col("player") == side, F.struct(F.col("score").alias(name)))).alias(name)
+    frames = (rows.groupBy("match_id", "frame").agg(of_side(1, "s1"), of_side(2, "s2"))
+              .select("match_id", "frame", F.inline("s1"), F.col("s2").alias("_two"))
+              .select("match_id", "frame", "s1", F.inline("_two")).join(finals, "match_id"))
     part = ["match_id"] if per_match else ["year"]
     return frames.select(
         "year", "winner", "loser", F.col("frame").alias("frames_played"),

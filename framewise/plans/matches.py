@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.numeric import count_when, pct, sum_when
-from framewise.functions.rules import MAJOR_COLUMNS, MAJORS, RANKING, in_folded, is_final_any_case, is_pro, is_title_stage
+from framewise.functions.rules import MAJOR_COLUMNS, MAJORS, RANKING, in_folded, is_final_any_case, is_pro, is_title_stage, spelled_as
 from framewise.functions.text import concat_text, fold
 from framewise.operators.ranking import extremes_per_group, top_k_per_group
 from framewise.operators.sides import unfold_sides
@@ -27,12 +27,13 @@ def _side_rows(mr: DataFrame) -> DataFrame:
     ], keep=["match_id", "status"]).withColumn("pro", is_pro("status"))
 
 
-def _win_loss_counts(mr: DataFrame) -> DataFrame:
+def _win_loss_counts(mr: DataFrame, consistent_status: bool = False, include_one_sided: bool = False) -> DataFrame:
     """Wins and draws from professional winner-side rows; losses and draws from all loser-side rows.
 
-    Only players with a professional winner-side row and a loser-side row appear.
+    With ``consistent_status`` losses too come from professional matches only.  Only players with a professional
+    winner-side row and a loser-side row appear, unless ``include_one_sided`` asks for those with either.
     """
-    s = _side_rows(mr)
+    s = _side_rows(mr.where(is_pro("status")) if consistent_status else mr)
     side1, side2, pro = F.col("side") == 1, F.col("side") == 2, F.col("pro")
     mine, theirs = F.col("mine"), F.col("theirs")
     counts = s.groupBy("player").agg(
@@ -42,22 +43,27 @@ def _win_loss_counts(mr: DataFrame) -> DataFrame:
         count_when(side1 & pro).alias("_pro_winner_rows"),
         count_when(side2).alias("_loser_rows"),
     )
-    return counts.where((F.col("_pro_winner_rows") > 0) & (F.col("_loser_rows") > 0)).drop(
-        "_pro_winner_rows", "_loser_rows")
+    won, lost = F.col("_pro_winner_rows") > 0, F.col("_loser_rows") > 0
+    return counts.where(won | lost if include_one_sided else won & lost).drop("_pro_winner_rows", "_loser_rows")
 
 
-def match_win_rates(mr: DataFrame, min_matches: int = 100) -> DataFrame:
-    """Wins, draws, losses and match win percentage for players with ``min_matches`` counted matches."""
-    c = _win_loss_counts(mr)
+def match_win_rates(mr: DataFrame, min_matches: int = 100, consistent_status: bool = False,
+                    include_one_sided: bool = False) -> DataFrame:
+    """Wins, draws, losses and match win percentage for players with ``min_matches`` counted matches.
+
+    By default wins are professional ones while losses come from all events, and players who never won or never
+    lost are absent; ``consistent_status`` and ``include_one_sided`` change that.
+    """
+    c = _win_loss_counts(mr, consistent_status, include_one_sided)
     total = F.col("wins") + F.col("draws") + F.col("losses")
     return (c.where(total >= min_matches)
             .select("player", "wins", "draws", "losses", pct("wins", total).alias("match_win_percentage"))
             .orderBy(F.col("match_win_percentage").desc(), "player"))
 
 
-def matches_played(mr: DataFrame) -> DataFrame:
-    """The number of matches counted by ``match_win_rates``, with no minimum."""
-    c = _win_loss_counts(mr)
+def matches_played(mr: DataFrame, consistent_status: bool = False, include_one_sided: bool = False) -> DataFrame:
+    """The number of matches counted by ``match_win_rates`` with the same options, and no minimum."""
+    c = _win_loss_counts(mr, consistent_status, include_one_sided)
     return (c.select("player", (F.col("wins") + F.col("draws") + F.col("losses")).alias("matches_played"))
             .orderBy(F.col("matches_played").desc(), "player"))
 
@@ -176,10 +182,7 @@ def major_titles_pivot(mr: DataFrame, events=MAJOR_COLUMNS) -> DataFrame:
     The pivot values are passed explicitly, so no extra job discovers them.
     """
     names = [name for name, _ in events]
-    canonical = F.lit(None).cast("string")
-    for name in reversed(names):
-        canonical = F.when(fold("tournament_name") == name.lower(), F.lit(name)).otherwise(canonical)
-    finals = _major_finals(mr, names).select("winner", canonical.alias("_event"))
+    finals = _major_finals(mr, names).select("winner", spelled_as("tournament_name", names).alias("_event"))
     wide = finals.groupBy(F.col("winner").alias("player")).pivot("_event", names).count().fillna(0, subset=names)
     cols = [F.col(f"`{name}`").cast("bigint").alias(alias) for name, alias in events]
     total = sum((F.col(f"`{name}`") for name in names), F.lit(0)).cast("bigint")

@@ -17,8 +17,9 @@ from framewise.plans.base import title_rows as base_title_rows
 def head_to_head_records(pr: DataFrame) -> DataFrame:
     """Full record of every ordered pair of players who met, all statuses."""
     r = F.col("result")
+    # A match has one row for each side, so rows count meetings; one against oneself is counted on side 1 alone.
     return pr.groupBy("player", "opponent").agg(
-        F.count_distinct("match_id").alias("meetings"),
+        count_when((F.col("player") != F.col("opponent")) | (F.col("side") == 1)).alias("meetings"),
         count_when(r == "W").alias("wins"), count_when(r == "L").alias("losses"), count_when(r == "D").alias("draws"),
         F.coalesce(F.sum("frames_for"), F.lit(0)).cast("bigint").alias("frames_for"),
         F.coalesce(F.sum("frames_against"), F.lit(0)).cast("bigint").alias("frames_against"),
@@ -205,10 +206,10 @@ def approx_distinct_opponents(pr: DataFrame, rsd: float = 0.015) -> DataFrame:
 
 
 def approx_players_per_edition(pr: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Estimated distinct players per edition, with the exact number of distinct matches."""
+    """Estimated distinct players per edition, with the exact number of matches (each has one row for side 1)."""
     return pr.groupBy("tournament_name", "year").agg(
         F.approx_count_distinct("player", rsd).alias("players"),
-        F.count_distinct("match_id").alias("matches"))
+        count_when(F.col("side") == 1).alias("matches"))
 
 
 def stage_win_rates(pr: DataFrame, min_matches: int = 20) -> DataFrame:
@@ -232,12 +233,13 @@ def title_gaps(mr: DataFrame) -> DataFrame:
 
     Titles with a known year are ordered per player; ``longest_gap_years``
     is the largest difference between consecutive title years (0 when all
-    titles fall in one year, null with a single title).  Each player's window
-    partition holds only their own titles.
+    titles fall in one year, null with a single title).  Titles are counted per
+    year first, so a player's window holds one row per year.
     """
     titles = base_title_rows(mr).where(F.col("year").isNotNull()).select(F.col("winner").alias("player"), "year")
+    years = titles.groupBy("player", "year").agg(F.count(F.lit(1)).alias("_titles"))
     w = Window.partitionBy("player").orderBy("year")
-    gaps = titles.withColumn("_gap", F.col("year") - F.lag("year").over(w))
-    return gaps.groupBy("player").agg(
-        F.count(F.lit(1)).alias("titles"), F.min("year").alias("first_title_year"),
+    gap = F.coalesce(F.col("year") - F.lag("year").over(w), F.when(F.col("_titles") > 1, 0))
+    return years.withColumn("_gap", gap).groupBy("player").agg(
+        F.sum("_titles").alias("titles"), F.min("year").alias("first_title_year"),
         F.max("year").alias("last_title_year"), F.max("_gap").alias("longest_gap_years"))

@@ -36,10 +36,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return _conform(raw, name)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 def read_ordered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its position in the file: ``file_name`` and ``row_index``.
 

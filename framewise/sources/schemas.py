@@ -1,4 +1,4 @@
-"""Declared schemas of the four raw result tables.
+"""Declared schemas of the raw result tables.
 
 Every reader in the library applies these schemas explicitly, so a file with
 extra columns or a wrong type fails loudly instead of being inferred.
@@ -42,11 +42,19 @@ SCORES = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+SESSIONS = T.StructType([
+    T.StructField("match_id", T.LongType()),
+    T.StructField("session", T.IntegerType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("table_no", T.IntegerType()),
+])
+
 SCHEMAS = {
     "players": PLAYERS,
     "tournaments": TOURNAMENTS,
     "matches": MATCHES,
     "scores": SCORES,
+    "sessions": SESSIONS,
 }
 
 # The columns that identify one frame-side row of the score feed; rows equal

@@ -47,11 +47,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     w.save(path)
 
 
-def write_extract(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Hand a flat result to a charting tool as CSV (with header) or Parquet."""
-    write_table(df, path, fmt=fmt)
-
-
 def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
