@@ -38,8 +38,10 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     low = (1 << _POSITION_BITS) - 1
     ordered = F.when(F.size(F.array_distinct("runs")) < F.size("runs"), F.sort_array(F.transform(
         "runs", lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long").bitwiseAND(F.lit(low))))))
-    rows = rows.select("row", "text", "words", "lines", ordered.alias("ordered"))
-    same = lambda a, b: F.coalesce(F.shiftright(a, _POSITION_BITS) == F.shiftright(b, _POSITION_BITS), F.lit(False))
+    rows = rows.select("row", "text", "words", "lines", "runs", ordered.alias("ordered"))
+    # Sorting keeps only part of each hash, so neighbours that agree in it are compared by their whole hashes.
+    whole = lambda x: F.get("runs", x.bitwiseAND(F.lit(low)).cast("int"))
+    same = lambda a, b: F.coalesce((F.shiftright(a, _POSITION_BITS) == F.shiftright(b, _POSITION_BITS)) & (whole(a) == whole(b)), F.lit(False))
     twice = F.filter("ordered", lambda x, i: same(x, F.get("ordered", i + 1)) | same(x, F.get("ordered", i - 1)))
     rows = rows.select("row", "text", "words", "lines", F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.lit(low)))).alias("starts"))
     new_words = F.transform("starts", lambda p, i: F.coalesce(F.least(F.get("starts", i + 1) - p, F.lit(3)), F.lit(3)))
