@@ -15,7 +15,7 @@ import posixpath
 import pytest
 
 from framewise import jobs
-from framewise.plans import breaks, matches
+from framewise.plans import breaks, matches, players, quality
 from framewise.sources.schemas import SCHEMAS
 
 T0 = dt.datetime(2020, 1, 1)
@@ -159,3 +159,71 @@ def test_title_alerts_are_repeated_only_for_news_and_survive_restarts(spark, scr
     assert finals.count() == 0
     alerts = spark.read.option("recursiveFileLookup", True).parquet(posixpath.join(folder, "alerts")).orderBy("loaded_at").collect()
     assert [(r["champion"], r["withdrawn"]) for r in alerts] == [("Ann", False), ("Bob", False), ("Bob", True)]
+
+
+PRO = "Professional"
+EXPECTED = {
+    "player_season_records": [
+        ("Ann", 2019, 3, 3, 0, 0, 14, 6, 100.0), ("Bob", 2019, 1, 0, 1, 0, 1, 2, 0.0), ("Cy", 2019, 2, 0, 2, 0, 5, 12, 0.0),
+        ("Ann", 2020, 2, 0, 1, 1, 6, 10, 0.0), ("Bob", 2020, 3, 2, 0, 1, 16, 6, 66.667), ("Cy", 2020, 1, 1, 0, 0, 4, 1, 100.0),
+        ("Di", 2020, 2, 0, 2, 0, 1, 10, 0.0)],
+    "rolling_win_rate": [
+        ("Ann", 2019, 3, 3, 100.0, 100.0), ("Ann", 2020, 5, 3, 60.0, 100.0), ("Bob", 2019, 1, 0, 0.0, 0.0), ("Bob", 2020, 4, 2, 50.0, 50.0),
+        ("Cy", 2019, 2, 0, 0.0, 0.0), ("Cy", 2020, 3, 1, 33.333, 33.333), ("Di", 2020, 2, 0, 0.0, 0.0)],
+    "tournament_champions": [
+        (1, "World Championship", 2019, PRO, "Ranking", "Ann", "Bob", "2-1", False), (3, "Masters", 2019, PRO, "Invitational", "Ann", "Cy", "6-5", False),
+        (4, "Masters", 2020, PRO, "Invitational", "Bob", "Ann", "6-2", False), (5, "Masters", 2020, PRO, "Invitational", "Cy", "Di", "4-1", False),
+        (6, "Club Cup", 2020, "Amateur", "Non-ranking", "Ed", "Ann", "4-0", False), (8, "Berlin Open", 2020, PRO, None, "Bob", "Di", "6-0", False)],
+    "country_title_counts": [("England", 2019, 2, 1), ("Wales", 2020, 2, 1)],
+    "stage_reach_counts": [("Ann", 3, 1, 0, 0, 0, 2), ("Bob", 3, 0, 0, 0, 0, 2), ("Cy", 2, 1, 0, 0, 0, 1), ("Di", 2, 0, 0, 0, 0, 0)],
+    "nation_head_to_head": [("England", "Wales", 3, 1, 1, 1), ("Wales", "England", 3, 1, 1, 1), ("England", "China", 2, 2, 0, 0),
+                            ("China", "England", 2, 0, 0, 2)],
+    "host_country_summary": [("England", 2010, 2, 2, 1), ("England", 2020, 1, 1, 0), ("Germany", 2020, 1, 1, 0)],
+    "frame_win_rates": [("Ann", 3, 2, 0, 66.667), ("Bob", 3, 1, 0, 33.333)],
+    "points_per_frame": [("Ann", 3, 257, 99, 257 / 3, 33.0), ("Bob", 3, 99, 257, 33.0, 257 / 3)],
+    "century_rate_per_player": [("Ann", 3, 3, 100.0)],
+    "player_career_summary": [
+        ("Ann", "England", 6, 3, 2019, 2020, 2, 3, 147), ("Bob", "Wales", 4, 2, 2019, 2020, 2, 0, 99), ("Cy", "China", 3, 1, 2019, 2020, 0, 0, 55),
+        ("Di", None, 2, 0, 2020, 2020, 0, 0, None), ("Ed", "Malta", 1, 1, 2020, 2020, 0, 0, None)],
+    "highest_break_per_player": [("Ann", 147, 1, 2019, 3), ("Bob", 99, 1, 2019, 1), ("Cy", 55, 1, 2019, 1), ("Zed", 120, 1, 2019, 1)],
+    "break_distribution": [(2010, 50, 1, 1 / 6), (2010, 90, 1, 1 / 6), (2010, 100, 1, 1 / 6), (2010, 120, 2, 2 / 6), (2010, 140, 1, 1 / 6)],
+    "season_century_leaders": [(2019, 1, "Ann", 3), (2019, 2, "Zed", 1)],
+    "edition_summary": [
+        ("World Championship", 2019, 3, 18, 5, 4, 147, "Ann"), ("Masters", 2019, 1, 11, 1, 0, 55, "Ann"), ("Masters", 2020, 2, 13, 0, 0, None, "Bob"),
+        ("Club Cup", 2020, 1, 4, 0, 0, None, None), ("Berlin Open", 2020, 2, 14, 0, 0, None, "Bob")],
+    "match_frame_reconciliation": [
+        (2, 6, 0, 1, 0, 0, "missing_frames"), (3, 6, 5, 1, 0, 0, "missing_frames"), (4, 6, 2, 0, 0, 0, "missing_frames"),
+        (5, 4, 1, 0, 0, 0, "missing_frames"), (6, 4, 0, 1, 0, 0, "missing_frames"), (7, 4, 4, 0, 0, 0, "missing_frames"),
+        (8, 6, 0, 0, 0, 0, "missing_frames"), (9, 6, 3, 1, 0, 0, "missing_frames")],
+    "unknown_player_names": [("zed", 1, 1)],
+}
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_report_worked_out_by_hand(spark, hand, name):
+    assert _rows(getattr(jobs, name)(spark, hand)) == sorted(EXPECTED[name], key=repr)
+
+
+def test_records_by_stage_and_in_deciders(spark, hand):
+    pr = jobs.participant_rows(spark, hand)
+    assert _rows(players.deciding_frame_records(pr, min_deciders=1)) == [("Ann", 2, 2, 100.0), ("Bob", 1, 0, 0.0), ("Cy", 1, 0, 0.0)]
+    assert _rows(players.stage_win_rates(pr, min_matches=1)) == sorted([
+        ("Ann", "final", 3, 2, 1, 0, 66.667), ("Ann", "semi-final", 1, 1, 0, 0, 100.0), ("Ann", "group", 1, 0, 0, 1, 0.0),
+        ("Bob", "final", 3, 2, 1, 0, 66.667), ("Bob", "group", 1, 0, 0, 1, 0.0), ("Cy", "final", 2, 1, 1, 0, 50.0),
+        ("Cy", "semi-final", 1, 0, 1, 0, 0.0), ("Di", "final", 2, 0, 2, 0, 0.0)], key=repr)
+
+
+def test_editions_held_by_two_ids(spark):
+    tours = spark.createDataFrame(TOURNAMENTS + [(9, "Masters", 2020, "Pro-Am", None, None, None)], SCHEMAS["tournaments"])
+    feed = spark.createDataFrame(MATCHES, SCHEMAS["matches"])
+    assert [tuple(r) for r in quality.edition_conflicts(tours, feed).collect()] == [("Masters", 2020, [3, 9], ["Pro-Am", PRO], 2)]
+
+
+def test_reports_come_in_their_order(spark, hand):
+    assert [tuple(r) for r in jobs.matches_played(spark, hand).collect()] == [("Ann", 6), ("Bob", 4), ("Cy", 3)]
+    assert [tuple(r) for r in jobs.title_leaderboard(spark, hand).collect()] == [("Ann", 2, "2019 Masters"), ("Bob", 2, "2020 Berlin Open")]
+    assert [tuple(r) for r in jobs.century_leaderboard(spark, hand).collect()] == [("Ann", 3), ("Zed", 1)]
+    rates = jobs.match_win_rates(spark, hand, min_matches=1).collect()
+    assert [(r["player"], r["match_win_percentage"]) for r in rates] == [("Ann", 50.0), ("Bob", 50.0), ("Cy", 33.333)]
+    assert [(r["player"], r["tournament_name"]) for r in jobs.major_titles_rollup(spark, hand).collect()] == [
+        ("Ann", "Masters"), ("Ann", "World Championship"), ("Ann", "Total"), ("Bob", "Masters"), ("Bob", "Total"), ("All Players", "Total")]
