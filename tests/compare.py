@@ -39,8 +39,8 @@ def _sort_key(row):
     return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 2)) for v in row)
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], float_tol: float = 1.1e-3, label: str = "") -> None:
-    """Equal as multisets; floats may differ by ``float_tol`` (rounding at the third decimal)."""
+def assert_same_rows(actual: list[tuple], expected: list[tuple], float_tol: float = 1e-9, label: str = "") -> None:
+    """Equal as multisets; floats may differ by ``float_tol``, far less than the last printed digit."""
     assert len(actual) == len(expected), f"{label}: {len(actual)} rows, expected {len(expected)}"
     a = sorted(actual, key=_sort_key)
     e = sorted(expected, key=_sort_key)
