@@ -59,6 +59,19 @@ def test_probabilities_of_a_hidden_word_add_up():
     assert np.exp(model.log_probabilities(near, words)).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("sent", [1_000_000, 1500])
+def test_probabilities_of_all_words_of_the_corpus_add_up(spark, monkeypatch, sent):
+    monkeypatch.setattr(pseudo_likelihood, "_SENT", sent)
+    words = [f"w{i}" for i in range(4000) for _ in range(1 + 4000 // (i + 1) + (i < 3000))]
+    random.Random(3).shuffle(words)
+    docs = spark.createDataFrame([(i, " ".join(words[i::50])) for i in range(50)], "doc_id long, text string").coalesce(2)
+    vocabulary, model = pseudo_likelihood.fit(docs)
+    alone = spark.createDataFrame([(i, f"w{i}") for i in range(4000)] + [(4000, "xqzvkj")], "doc_id long, text string")
+    got = {r["doc_id"]: r["log_probability"] for r in pseudo_likelihood.score(alone, vocabulary, model).collect()}
+    assert sum(np.exp(got[i]) for i in range(4000)) == pytest.approx(1, abs=1e-3)
+    assert got[4000] < np.mean([got[i] for i in range(1000, 2000)]) - 0.5 and got[4000] < got[0] - 3
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(0)
     middle = rng.normal(0, 1, (12, 6))
