@@ -16,6 +16,14 @@ SPAN = "array<struct<kind:string,start:long,end:long,text:string,score:double>>"
 _CONTEXT = 40  # characters before a span in which a context word counts
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}  # characters of an account number by country code
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_LENGTHS.items())
+
 
 def _digits(x: Column) -> Column:
     return F.regexp_replace(x, "[^0-9]+", "")
@@ -58,7 +66,7 @@ KINDS = [
     Kind("card", r"(?:\G|(?<![0-9]))[0-9](?:[ -]?[0-9]){15,}+", lambda x: F.length(_digits(x)).between(16, 19) & luhn_valid(x), "",
          "card|visa|credit|payment", 0.7),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda x: F.length(_digits(x)).between(8, 15), "+", "phone|call|tel|mobile|fax", 0.7),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", mod97_valid, "", "iban|account|bank", 0.9),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", mod97_valid, "", "iban|account|bank", 0.9),
     Kind("local_phone", r"(?<![0-9+().-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])", lambda x: F.lit(True), "",
          "phone|call|tel|mobile|fax", 0.3, sure=False),
 ]
