@@ -1,6 +1,6 @@
 """Find credentials in texts: fixed patterns, and strings that pass a battery of randomness tests.
 
-A token that looks like hexadecimal, base32 or base64 is tested for uniform use of its alphabet (chi-squared), for
+A token that looks like hexadecimal, base32, base64 or digits with letters of one case is tested for uniform use of its alphabet (chi-squared), for
 runs above and below the middle of the alphabet, and for correlation of neighbours. Random tokens have evenly spread
 p-values at every length, other tokens crowd near zero; the counts over the whole corpus therefore tell, for each class
 of lengths, from which p-value on nearly all tokens are random. Only those are reported.
@@ -31,6 +31,8 @@ ALPHABETS = {
     "hex": ("0123456789abcdef", r"(?=.*[0-9])(?=.*[a-f])[0-9a-f]+"),
     "upper hex": ("0123456789ABCDEF", r"(?=.*[0-9])(?=.*[A-F])[0-9A-F]+"),
     "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", r"(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+"),
+    "lower": ("0123456789abcdefghijklmnopqrstuvwxyz", r"(?=.*[0-9])(?=.*[a-z])[0-9a-z]+"),
+    "upper": ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+"),
     "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
                r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+"),
 }
