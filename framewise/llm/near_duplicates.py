@@ -9,6 +9,7 @@ their groups, never all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,15 +22,27 @@ from framewise.operators.graph import connected_components
 from framewise.sources.storage import run_folder
 
 SLOTS = 64
-BAND = 4  # slots per band: documents of similarity 0.85 share none of 16 bands in 7 of a million cases
 WORDS = 5
-_CANDIDATE = 0.65  # least share of equal slots; at similarity 0.85 fewer are equal in 1 of 100,000 cases
+_NO_BAND = 1e-5  # most of the pairs at the similarity asked for that may share no band
+_TOO_FEW = 3e-5  # most of them that may have fewer equal slots than a candidate needs
 _CHUNK_DOCS = 4096
 _CHUNK_SHINGLES = 2_000_000
 _SMALL_ROWS = 500_000
 _PLACE = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 
 
+def sieve(similarity: float) -> tuple[int, int]:
+    """Slots per band and the least number of equal slots of a candidate, so that hardly a pair of this similarity is missed."""
+    band = max((b for b in range(1, SLOTS + 1) if (1 - similarity**b) ** (SLOTS // b) <= _NO_BAND), default=1)
+    fewer, equal = 0.0, 0
+    while equal < SLOTS:
+        fewer += math.comb(SLOTS, equal) * similarity**equal * (1 - similarity) ** (SLOTS - equal)
+        if fewer > _TOO_FEW:
+            break
+        equal += 1
+    return band, equal
+
+
 def shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed shingles of every text, in order within a text, and where each text's begin."""
     block = block.lowered()
@@ -87,7 +100,7 @@ def signatures(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out.reshape(sets, SLOTS)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], band: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column(1)):
             values, offsets = shingles(block)
@@ -97,10 +110,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.cumsum(mixed(values), out=sums[1:])
             again = np.zeros(len(values) + 1, np.uint64)
             np.cumsum(mixed(values ^ _PLACE[1]), out=again[1:])
-            bands = np.zeros((block.size, SLOTS // BAND), np.uint64)
-            for i in range(BAND):
-                bands = mixed(bands + full[:, i::BAND] * _PLACE[i])
-            bands += np.arange(SLOTS // BAND, dtype=np.uint64) * _PLACE[4]
+            bands = np.zeros((block.size, SLOTS // band), np.uint64)
+            for i in range(band):
+                bands = mixed(bands + full[:, i: SLOTS // band * band: band] * _PLACE[i % 4])
+            bands += np.arange(SLOTS // band, dtype=np.uint64) * _PLACE[4]
             short = pa.array([r.tobytes() for r in (mixed(full) & np.uint64(0xFFFF)).astype(np.uint16)], pa.binary())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(block.size + 1, dtype=np.int32) * bands.shape[1]), pa.array(bands.view(np.int64).ravel()))
             key = lambda s: pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64))
@@ -114,6 +127,7 @@ def _linked(batches: Iterator[pa.RecordBatch], confirm: bool, least: float) -> I
     A member is compared only with those that no group has reached yet, so a group of copies costs little
     more than one comparison each, while members of different groups are all compared.
     """
+    _, enough = sieve(least)
     for batch in batches:
         ends_a: list[int] = []
         ends_b: list[int] = []
@@ -127,7 +141,7 @@ def _linked(batches: Iterator[pa.RecordBatch], confirm: bool, least: float) -> I
                 reached, free = [int(free[0])], free[1:]
                 while reached and len(free):
                     x = reached.pop()
-                    near = (marks[free] == marks[x]).mean(axis=1) >= _CANDIDATE
+                    near = (marks[free] == marks[x]).sum(axis=1) >= enough
                     if confirm:
                         for k in np.flatnonzero(near).tolist():
                             other = sets[free[k]]
@@ -170,7 +184,8 @@ def group(docs: DataFrame, similarity: float = 0.85, id_col: str = "doc_id", tex
     spark = docs.sparkSession
     path = run_folder(spark, "near_duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    texts.mapInArrow(_sketch, "doc_id long, n_shingles long, key_a long, key_b long, signature binary, bands array<long>").write.parquet(f"{path}/sketches")
+    band, _ = sieve(similarity)
+    texts.mapInArrow(lambda b: _sketch(b, band), "doc_id long, n_shingles long, key_a long, key_b long, signature binary, bands array<long>").write.parquet(f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
     full = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("n_shingles", "key_a", "key_b").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
