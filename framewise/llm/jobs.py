@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm import mixing, near_duplicates, packing, personal_data, pseudo_likelihood, quality_model, quality_rules, secrets, similarity_search, toxicity
+from framewise.llm import line_dedup, mixing, near_duplicates, packing, personal_data, pseudo_likelihood, quality_model, quality_rules, secrets, similarity_search, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -81,3 +81,9 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     number, model = pseudo_likelihood.fit(docs)
     return pseudo_likelihood.score(docs, number, model)
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, how many it loses because other documents hold them too, and a hash of what is left."""
+    return line_dedup.drop_shared_lines(read(spark, data_dir, "documents")).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
