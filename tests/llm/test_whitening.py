@@ -61,7 +61,7 @@ def test_components_of_random_vectors(spark):
 @pytest.mark.parametrize("rows, count", [
     (np.concatenate([np.eye(6), -np.eye(6)]) * 50, 6),  # all eigenvalues equal
     (np.repeat(np.random.default_rng(2).integers(-9, 9, (40, 3)), 2, axis=1), 3),  # every dimension twice
-    ([[1, 2, 3]] * 20, 0), ([[5, 5]], 0), ([[0, 1], [0, 3]], 1), ([[2**62, 0], [-(2**62), 1], [0, 5]], 2)])
+    ([[1, 2, 3]] * 20, 0), ([[5, 5]], 0), ([[0, 1], [0, 3]], 1), ([[2**30, 0], [-(2**30), 1], [0, 5]], 2)])
 def test_equal_and_missing_directions(spark, rows, count):
     vectors, model = model_of(spark, rows)
     assert len(model.values) == count and np.allclose(model.components @ model.components.T, np.eye(count), atol=1e-12)
@@ -81,3 +81,8 @@ def test_nulls_short_vectors_and_empty_tables(spark):
     assert model.n == 4 and whitening.whiten(vectors, model).count() == 4
     empty = vectors.limit(0)
     assert whitening.whiten(empty, whitening.fit(empty)).count() == 0 and whitening.identity_error(whitening.whiten(empty, whitening.fit(empty))) == 0
+
+
+def test_a_deviation_of_more_than_38_digits_is_null(spark):
+    vectors, model = model_of(spark, [[2**62], [-(2**62)], [3]])
+    assert [r["deviation"] is None for r in whitening.whiten(vectors, model).orderBy("id").collect()] == [True, True, False]
