@@ -74,8 +74,9 @@ def _with_key(rows: DataFrame, keys: DataFrame, total: int) -> DataFrame:
 
     Keys with many rows are few, so they are broadcast; each other key has few rows, so none makes a task long.
     """
-    hot = F.col("n") > total // _HOT_KEYS
-    return rows.join(F.broadcast(keys.where(hot)), "key").unionByName(rows.join(keys.where(~hot), "key"))
+    hot = F.broadcast(keys.where(F.col("n") > total // _HOT_KEYS))
+    others = rows.join(hot.select("key"), "key", "left_anti")  # so that rows of hot keys are not shuffled by key at all
+    return rows.join(hot, "key").unionByName(others.join(keys.where(F.col("n") <= total // _HOT_KEYS), "key"))
 
 
 def shared_lines(docs: DataFrame, least_chars: int, least_docs: int, batches: int, path: str) -> DataFrame:
