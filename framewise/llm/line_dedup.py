@@ -35,7 +35,9 @@ class LineRuns:
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``key`` no run has."""
         for path in (p for level in self.levels for p in level):
-            rows = rows.join(self.spark.read.parquet(path).select("key").hint("merge"), "key", "left_anti")
+            # An anti-join as such would be moved below the aggregation of ``rows``, and shuffle all lines of a hot key to one task.
+            run = self.spark.read.parquet(path).select("key", F.lit(True).alias("seen"))
+            rows = rows.join(run.hint("merge"), "key", "left").where("seen is null").drop("seen")
         return rows
 
     def add(self, rows: DataFrame) -> None:
