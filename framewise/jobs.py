@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from framewise.plans import base, breaks as bk, extracts as ex, form as fm, graphs as gr, matches as mt, players as pl
 from framewise.plans import quality as qa, scorelines as sl, versions as vs
-from framewise.sources import extracts as tx, incremental as inc, loaders as ld
-from framewise.sources.readers import read_ordered, read_stream, read_table
+from framewise.sources import database as db, extracts as tx, incremental as inc, loaders as ld
+from framewise.sources.readers import read_ordered, read_stream, read_table, table_path
 from framewise.sources.storage import read_written, run_folder, write_table
 from framewise.streaming import matches as sm, scores as ss
 
@@ -335,6 +335,13 @@ def load_scores_clean(spark: SparkSession, data_dir: str, folder: str | None = N
     return ld.load_scores_clean(spark, data_dir, folder or run_folder(spark, "load_scores_clean"))
 
 
+def report_catalog_build(spark: SparkSession, data_dir: str, database: str = "results", folder: str | None = None) -> DataFrame:
+    """Set up the results database that analysts query by name; a rerun replaces it. ``folder`` must be new."""
+    feeds = {name: spark.read.parquet(table_path(data_dir, name)) for name in db.FEEDS}
+    db.build_database(spark, feeds, database, folder or run_folder(spark, "report_catalog_build"))
+    return db.relations(spark, database)
+
+
 def matches_incremental_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     feed = read_table(spark, data_dir, "matches")
     return inc.merge_match_deliveries(spark, feed, folder or run_folder(spark, "matches_incremental_merge"))

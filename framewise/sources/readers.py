@@ -1,7 +1,8 @@
 """Batch and streaming readers for the raw tables.
 
 A data directory holds one Parquet table per name (``<dir>/<name>.parquet``);
-CSV with a header row is accepted too.  Columns are selected and cast by
+CSV with a header row is accepted too, and so are the tables of a catalog
+database (``fmt="table"``, with the database's name for the directory).  Columns are selected and cast by
 name against the declared schema, so extra columns are ignored and column
 order does not matter.
 """
@@ -28,6 +29,8 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema (no inference)."""
     schema = SCHEMAS[name]
+    if fmt == "table":
+        return _conform(spark.table(f"`{data_dir}`.`{name}`"), name)
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
         raw = spark.read.schema(schema).option("header", True).csv(path)
