@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.plans import base, breaks as bk, extracts as ex, form as fm, graphs as gr, matches as mt, players as pl
-from framewise.plans import quality as qa, scorelines as sl, versions as vs
+from framewise.plans import names as nm, quality as qa, ratings as rt, schedule as sc, scorelines as sl, versions as vs
 from framewise.sources import database as db, extracts as tx, incremental as inc, loaders as ld
-from framewise.sources.readers import read_ordered, read_stream, read_table, table_path
+from framewise.sources.readers import read_stream, read_table, table_path
 from framewise.sources.storage import read_written, run_folder, write_table
 from framewise.streaming import matches as sm, scores as ss
 
@@ -278,6 +278,20 @@ def match_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return vs.match_version_history(read_table(spark, data_dir, "matches"))
 
 
+# Order of play and ratings.
+
+def session_clashes(spark: SparkSession, data_dir: str, max_hours: int = 3) -> DataFrame:
+    return sc.session_clashes(participant_rows(spark, data_dir), read_table(spark, data_dir, "sessions"), max_hours)
+
+
+def busy_spells(spark: SparkSession, data_dir: str, rest_days: int = 7) -> DataFrame:
+    return sc.busy_spells(participant_rows(spark, data_dir), read_table(spark, data_dir, "sessions"), rest_days)
+
+
+def rating_before_match(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    return rt.rating_before_match(participant_rows(spark, data_dir), folder or run_folder(spark, "rating_before_match"))
+
+
 # Graph reports.
 
 def player_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,8 +318,12 @@ def unknown_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.unknown_player_names(read_table(spark, data_dir, "matches"), read_table(spark, data_dir, "players"))
 
 
+def unknown_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nm.unknown_name_suggestions(unknown_player_names(spark, data_dir), base.player_register(read_table(spark, data_dir, "players")))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.late_arrival_report(read_ordered(spark, data_dir, "matches"), read_ordered(spark, data_dir, "scores"))
+    return qa.late_arrival_report(read_table(spark, data_dir, "matches"), read_table(spark, data_dir, "scores"))
 
 
 def edition_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,28 +27,3 @@ def running_count(cond: Column, order: Sequence[str | Column], partition: Sequen
     """Cumulative count of rows meeting ``cond`` in the default RANGE frame, so peers share a value."""
     w = Window.partitionBy(*partition).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return F.count(F.when(cond, F.lit(1))).over(w)
-
-
-def prior_max_by_position(df: DataFrame, value: str, group: Sequence[str], position: str,
-                          chunk_rows: int = 1 << 20, out: str = "prior_max",
-                          coarse: Sequence[str] = ()) -> DataFrame:
-    """Add ``out``: the largest ``value`` among rows before this one, per ``group``.
-
-    Rows are ordered by ``coarse`` columns (e.g. a file's rank) and then
-    ``position`` (e.g. the row's index in its file).  A plain window over a
-    whole file would move it into one task.  Instead this is a two-level
-    parallel scan: rows are cut into chunks of ``chunk_rows`` consecutive
-    positions; each chunk's maximum is computed in parallel, the maxima of
-    earlier chunks are combined over the small per-chunk table, and only the
-    scan inside a chunk runs as a window, one chunk per task at most.
-    """
-    chunk_cols = [*coarse, "_chunk"]
-    rows = df.withColumn("_chunk", F.floor(F.col(position) / F.lit(chunk_rows)).cast("long"))
-    chunk_max = rows.groupBy(*group, *chunk_cols).agg(F.max(value).alias("_chunk_max"))
-    before = Window.partitionBy(*group).orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunk_max.select(*group, *chunk_cols, F.max("_chunk_max").over(before).alias("_carry"))
-    inside = Window.partitionBy(*group, *chunk_cols).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = rows.withColumn("_inside", F.max(value).over(inside))
-    return (scanned.join(carried, [*group, *chunk_cols], "left")
-            .withColumn(out, F.greatest("_carry", "_inside"))
-            .drop("_chunk", "_carry", "_inside"))

@@ -39,22 +39,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return _conform(raw, name)
 
 
-def read_ordered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its position in the file: ``file_name`` and ``row_index``.
-
-    The feed's arrival order is the row order of its files; Parquet exposes it
-    through the hidden ``_metadata.row_index`` column, which stays correct
-    however the scan is split into tasks.
-    """
-    schema = SCHEMAS[name]
-    raw = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    return raw.select(
-        *[F.col(f.name) for f in schema.fields],
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.row_index").alias("row_index"),
-    )
-
-
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a raw table as a stream of new files, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")

@@ -2,171 +2,108 @@
 
 from __future__ import annotations
 
-import json
 import posixpath
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from framewise.functions.numeric import utc_hour_start
+from framewise.functions.numeric import count_when, utc_hour_start
 from framewise.functions.rules import CENTURY, is_pro
 from framewise.functions.text import break_text_kind, clean, fold, parse_breaks
-from framewise.operators.windows import prior_max_by_position
 from framewise.plans.base import UNATTRIBUTED_MATCH, current_matches, player_register_names
 from framewise.sources.schemas import SCORE_ROW_KEY
 from framewise.streaming.changelog import latest_view, log_before, read_log, run_available, write_batch
 
-# The stateful update function runs in Python workers; ship its code with the
-# task so executors need not have this package on their import path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def deliveries(scores: DataFrame) -> DataFrame:
+    """Rows and breaks per match and delivery time, with the UTC hour of the delivery. Unattributed rows have a null match."""
+    match = F.when(F.col("match_id") != UNATTRIBUTED_MATCH, F.col("match_id"))
+    return scores.groupBy(match.alias("match_id"), "loaded_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.size(parse_breaks("breaks_50plus_str"))).cast("bigint").alias("breaks")).withColumn(
+        "window_start", utc_hour_start("loaded_at"))
 
-def with_file_position(stream: DataFrame) -> DataFrame:
-    """Add the row's place in the feed: file modification time, file name and row index."""
-    return stream.select("*", F.col("_metadata.file_modification_time").alias("file_time"),
-                         F.col("_metadata.file_name").alias("file_name"),
-                         F.col("_metadata.row_index").alias("row_index"))
 
+def hourly_volume(delivered: DataFrame, first: DataFrame, max_delay: str) -> DataFrame:
+    """Rows and breaks per hour, and the rows that came more than ``max_delay`` after their match's ``first`` delivery."""
+    late = F.coalesce(F.col("loaded_at") > F.col("first_at") + F.expr(f"INTERVAL {max_delay}"), F.lit(False))
+    sums = {"rows": F.when(~late, F.col("rows")), "breaks": F.when(~late, F.col("breaks")), "late_rows": F.when(late, F.col("rows"))}
+    return delivered.join(first, "match_id", "left").groupBy("window_start").agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(k) for k, v in sums.items()])
 
-def hourly_volume(batch: DataFrame, carried_max, delay: str = "3 days") -> tuple[DataFrame, DataFrame]:
-    """Per-row watermark and hourly counts for one micro-batch.
 
-    A row's watermark is the greatest ``loaded_at`` before it in feed order
-    (earlier batches, earlier files, earlier rows) minus ``delay``; rows below
-    it are late.  Returns (counts per window, this batch's greatest loaded_at).
-    """
-    files = batch.select("file_time", "file_name").distinct()
-    files = files.withColumn("file_rank", F.dense_rank().over(Window.orderBy("file_time", "file_name")))
-    rows = batch.join(F.broadcast(files), ["file_time", "file_name"])
-    scanned = prior_max_by_position(rows, "loaded_at", [], "row_index", coarse=["file_rank"])
-    prior = scanned["prior_max"]
-    if carried_max is not None:
-        prior = F.greatest(prior, F.lit(carried_max).cast("timestamp"))
-    late = F.coalesce(F.col("loaded_at") < prior - F.expr(f"INTERVAL {delay}"), F.lit(False))
-    counted = scanned.select(
-        F.when(late, F.lit(None)).otherwise(utc_hour_start("loaded_at")).alias("window_start"),
-        F.size(parse_breaks("breaks_50plus_str")).alias("_breaks"))
-    counts = counted.groupBy("window_start").agg(F.count(F.lit(1)).alias("rows"),
-                                                 F.sum("_breaks").cast("bigint").alias("breaks"))
-    return counts, batch.agg(F.max("loaded_at").alias("max_loaded_at"))
-
-
-def scores_stream_hourly_volume(spark: SparkSession, stream: DataFrame, out_dir: str,
-                                delay: str = "3 days") -> DataFrame:
-    """Count score rows and breaks per delivery hour, dropping rows later than the watermark.
-
-    Each micro-batch appends its partial counts to ``partials`` and the feed's
-    greatest ``loaded_at`` so far to ``progress``; windows whose end the
-    watermark has passed can no longer change and are written to
-    ``closed``.  Late rows are counted in the row with a null window.
-    Returns the counts of every window (open ones included).
+def _latest(delivered: DataFrame) -> int | None:
+    """The latest delivery, in microseconds, which a session's time zone can't shift."""
+    return delivered.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+
+
+def _moment(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def scores_stream_hourly_volume(spark: SparkSession, stream: DataFrame, out_dir: str, max_delay: str = "3 days") -> DataFrame:
+    """Count score rows and breaks per hour of delivery, without rows delivered long after the first ones of their match.
+
+    A batch adds its counts per match and delivery time to ``deliveries`` and writes to ``hours`` the hours that end by its latest
+    delivery. An hour is written again only if a later batch still has rows for it, or shows that a match with rows in it began
+    earlier; so the order of files and the size of batches change nothing in the end, and a batch in order of delivery reads
+    little more than the hours that it closes. Returns all hours once the stream has passed, and the late rows in one row
+    with a null hour.
     """
-    partials, progress, closed = (posixpath.join(out_dir, n) for n in ("partials", "progress", "closed"))
+    delivered, starts, hours = (posixpath.join(out_dir, n) for n in ("deliveries", "starts", "hours"))
+    first_of = lambda log: log.groupBy("match_id").agg(F.min("first_at").alias("first_at"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        before = log_before(spark, progress, batch_id)
-        carried = before.agg(F.max("max_loaded_at")).first()[0] if before is not None else None
-        counts, batch_max = hourly_volume(batch, carried, delay)
-        write_batch(counts, partials, batch_id)
-        seen = batch_max.select(F.greatest(F.col("max_loaded_at"), F.lit(carried).cast("timestamp"))
-                                .alias("max_loaded_at"))
-        write_batch(seen, progress, batch_id)
-        now = seen.first()[0]
-        if now is None:
-            return
-        mark = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {delay}")
-        prev_mark = (F.lit(carried).cast("timestamp") - F.expr(f"INTERVAL {delay}")) if carried else None
-        totals = (read_log(spark, partials).where(F.col("batch_id") <= batch_id)
-                  .where(F.col("window_start").isNotNull())
-                  .groupBy("window_start").agg(F.sum("rows").alias("rows"), F.sum("breaks").alias("breaks")))
+        write_batch(deliveries(batch), delivered, batch_id)
+        log = read_log(spark, delivered).where(F.col("batch_id") <= batch_id)
+        new, old = log.where(F.col("batch_id") == batch_id), log.where(F.col("batch_id") < batch_id)
+        began = new.where("match_id is not null").groupBy("match_id").agg(F.min("loaded_at").alias("first_at"))
+        before = log_before(spark, starts, batch_id)
+        if before is not None:
+            began = began.join(first_of(before).withColumnRenamed("first_at", "known"), "match_id", "left").where("known is null or first_at < known")
+        write_batch(began.select("match_id", "first_at"), starts, batch_id)
+        changed = read_log(spark, starts).where(F.col("batch_id") == batch_id).select("match_id")
         end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-        done = totals.where(end <= mark)
-        if prev_mark is not None:
-            done = done.where(end > prev_mark)
-        write_batch(done, closed, batch_id)
-
-    run_available(with_file_position(stream), posixpath.join(out_dir, "checkpoint"), sink, output_mode="append")
-    log = read_log(spark, partials)
-    return log.groupBy("window_start").agg(F.sum("rows").cast("bigint").alias("rows"),
-                                           F.sum("breaks").cast("bigint").alias("breaks"))
-
-
-SCORELINE_STATE = T.StructType([
-    T.StructField("cells", T.StringType()),
-    T.StructField("last_loaded_at", T.TimestampType()),
-])
-
-SCORELINE = T.StructType([
-    T.StructField("match_id", T.LongType()),
-    T.StructField("frames_complete", T.LongType()),
-    T.StructField("frames_won1", T.LongType()),
-    T.StructField("frames_won2", T.LongType()),
-    T.StructField("last_loaded_at", T.TimestampType()),
-])
-
-
-def _scoreline_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one match's new score rows into its state and emit its running scoreline.
-
-    The state holds one entry per frame side: the side's largest score and
-    the latest delivery time of its rows.  Both are maxima, so repeated rows
-    and the order in which rows arrive change nothing, and the state is
-    bounded by the frames of one match however many rows the feed sends.
+        mark, until = (_latest(x) for x in (old, log))
+        passed = old.where((end > _moment(mark)) & (end <= _moment(until)))
+        due = new.select("window_start").union(passed.select("window_start")).union(old.join(changed, "match_id", "left_semi").select("window_start"))
+        due = due.where(end <= _moment(until)).distinct()
+        span = due.agg(F.min(F.unix_micros("window_start")), F.max(F.unix_micros("window_start"))).first()
+        near = log.where(F.col("window_start").between(*map(_moment, span)))  # the scan skips files of other hours
+        write_batch(hourly_volume(near.join(due, "window_start", "left_semi"), first_of(read_log(spark, starts)), max_delay), hours, batch_id)
+
+    run_available(stream, posixpath.join(out_dir, "checkpoint"), sink, output_mode="append")
+    log = read_log(spark, delivered)
+    still_open = log.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") > _moment(_latest(log)))
+    every = latest_view(spark, hours, ["window_start"]).unionByName(hourly_volume(still_open, first_of(read_log(spark, starts)), max_delay))
+    late = every.agg(F.sum("late_rows").alias("rows")).where("rows > 0").select(F.lit(None).cast("timestamp").alias("window_start"), "rows", F.lit(0).cast("bigint").alias("breaks"))
+    return every.where("rows > 0").select("window_start", "rows", "breaks").unionByName(late)
+
+
+def frame_state(stream: DataFrame) -> DataFrame:
+    """Stateful aggregate: per frame, each side's largest score, the sides that have a row, and the latest delivery.
+
+    All are maxima, so repeated rows and the order of arrival change nothing.
     """
-    cells: dict[str, list] = {}
-    if state.exists:
-        cells = json.loads(state.get[0])
-    for pdf in batches:
-        times = pdf["loaded_at"].values.astype("datetime64[ns]").astype("int64")
-        for frame, player, score, t in zip(pdf["frame"], pdf["player"], pdf["score"], times):
-            k = f"{int(frame)}:{int(player)}"
-            s = None if pd.isna(score) else int(score)
-            old = cells.get(k)
-            if old is None:
-                cells[k] = [s, int(t)]
-                continue
-            if s is not None and (old[0] is None or s > old[0]):
-                old[0] = s
-            old[1] = max(old[1], int(t))
-    best: dict[tuple, int | None] = {}
-    for k, (score, _) in cells.items():
-        frame, player = (int(x) for x in k.split(":"))
-        best[(frame, player)] = score
-    frames = {f for f, p in best if p == 1 and (f, 2) in best}
-    won1 = sum(1 for f in frames if best[(f, 1)] is not None and best[(f, 2)] is not None
-               and best[(f, 1)] > best[(f, 2)])
-    won2 = sum(1 for f in frames if best[(f, 1)] is not None and best[(f, 2)] is not None
-               and best[(f, 2)] > best[(f, 1)])
-    last = pd.Timestamp(max(v[1] for v in cells.values()))
-    state.update((json.dumps(cells), last.to_pydatetime()))
-    yield pd.DataFrame({"match_id": [int(key[0])], "frames_complete": [len(frames)], "frames_won1": [won1],
-                        "frames_won2": [won2], "last_loaded_at": [last]})
+    side = lambda n, value: F.max(F.when(F.col("player") == n, value))
+    return stream.where((F.col("match_id") != UNATTRIBUTED_MATCH) & F.col("player").isin(1, 2)).groupBy("match_id", "frame").agg(
+        side(1, F.col("score")).alias("points1"), side(2, F.col("score")).alias("points2"),
+        F.min("player").alias("least"), F.max("player").alias("most"), F.max("loaded_at").alias("last_loaded_at"))
 
 
 def live_match_scoreline(spark: SparkSession, stream: DataFrame, matches: DataFrame, out_dir: str) -> DataFrame:
     """Keep the running frame score of every match as score rows stream in.
 
-    A custom stateful operator (``applyInPandasWithState``) keyed by
-    ``match_id``: state is per match, spread over the state store's
-    partitions, and restored from the checkpoint on restart.  The table is the
-    latest emitted scoreline per match, named from the current match table.
+    Spark keeps one state entry per frame and each batch logs the frames that it changed, however many came before. The
+    scoreline of a match counts its frames as last logged; names come from the current match table.
     """
-    rows = (stream.where((F.col("match_id") != UNATTRIBUTED_MATCH) & F.col("player").isin(1, 2))
-            .select("match_id", "frame", "player", "score", "loaded_at"))
-    lines = rows.groupBy("match_id").applyInPandasWithState(
-        _scoreline_update, SCORELINE, SCORELINE_STATE, "update", GroupStateTimeout.NoTimeout)
-    log = posixpath.join(out_dir, "scorelines")
-    run_available(lines, posixpath.join(out_dir, "checkpoint"), lambda df, b: write_batch(df, log, b))
-    view = latest_view(spark, log, ["match_id"]).where(F.col("frames_complete") > 0)
+    log = posixpath.join(out_dir, "frames")
+    run_available(frame_state(stream), posixpath.join(out_dir, "checkpoint"), lambda df, b: write_batch(df, log, b))
+    complete = F.col("most") != F.col("least")
+    lines = latest_view(spark, log, ["match_id", "frame"]).groupBy("match_id").agg(
+        count_when(complete).alias("frames_complete"), count_when(complete & (F.col("points1") > F.col("points2"))).alias("frames_won1"),
+        count_when(complete & (F.col("points2") > F.col("points1"))).alias("frames_won2"), F.max("last_loaded_at").alias("last_loaded_at"))
     names = current_matches(matches).select("match_id", clean("player1_name").alias("player1_name"),
                                             clean("player2_name").alias("player2_name"))
-    return view.join(names, "match_id", "left").select(
+    return lines.where("frames_complete > 0").join(names, "match_id", "left").select(
         "match_id", "player1_name", "player2_name", "frames_complete", "frames_won1", "frames_won2",
         "last_loaded_at")
 

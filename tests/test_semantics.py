@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from framewise import jobs
 from framewise.functions.text import parse_breaks
-from framewise.operators.windows import moving_average, prior_max_by_position
+from framewise.operators.windows import moving_average
 from framewise.sources.schemas import SCHEMAS
 
 T0 = dt.datetime(2020, 1, 1, 12, 0, 0)
@@ -163,17 +163,6 @@ def test_break_text_spellings(spark):
     assert got == [[104], [104], [77], [55, 60], [], [], [], [], []]
 
 
-def test_prior_max_scan_matches_a_plain_running_max(spark):
-    rows = [(i, (i * 7919) % 101) for i in range(500)]
-    df = spark.createDataFrame(rows, "row_index long, v long").withColumn("g", F.lit("f"))
-    got = {r["row_index"]: r["prior_max"] for r in
-           prior_max_by_position(df, "v", ["g"], "row_index", chunk_rows=37).collect()}
-    best = None
-    for i, v in rows:
-        assert got[i] == best
-        best = v if best is None else max(best, v)
-
-
 def test_loaders_write_and_quarantine(spark, history):
     players = jobs.load_players(spark, history)
     assert _rows(players, "name_key", "full_name", "country", "variants") == [

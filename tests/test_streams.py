@@ -3,15 +3,17 @@ whatever the batch sizes, and a stop followed by a restart from the saved progre
 
 from __future__ import annotations
 
+import collections
 import os
 import posixpath
 
-import duckdb
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from framewise import jobs
 from framewise.functions.numeric import utc_day
+from framewise.functions.text import parse_breaks
 from framewise.plans import base, breaks
 from framewise.sources import incremental
 from framewise.sources.readers import read_stream, read_table
@@ -107,25 +109,35 @@ def test_live_match_scoreline_equals_batch_frames_across_restart(spark, small, s
     assert_same_rows(spark_rows(result, cols), spark_rows(per, cols), label="scoreline")
 
 
-def test_hourly_volume_matches_per_row_watermark(spark, small, scratch):
-    result = ss.scores_stream_hourly_volume(spark, read_stream(spark, small, "scores", 1), posixpath.join(scratch, "job"))
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    path = os.path.join(small, "scores.parquet")
-    expected = con.execute(f"""
-        WITH r AS (
-            SELECT *, max(loaded_at) OVER (ORDER BY file_row_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
-            FROM read_parquet('{path}', file_row_number = true)),
-        c AS (
-            SELECT CASE WHEN loaded_at < pm - INTERVAL 3 DAY THEN NULL ELSE date_trunc('hour', loaded_at) END AS w,
-                   CASE WHEN regexp_matches(trim(breaks_50plus_str), '^[0-9]+(\\.0)?$') THEN 1
-                        WHEN regexp_matches(trim(breaks_50plus_str), '^[0-9]+( *, *[0-9]+)+$')
-                            THEN len(string_split(trim(breaks_50plus_str), ',')) ELSE 0 END AS b
-            FROM r)
-        SELECT w, count(*), sum(b) FROM c GROUP BY w""").fetchall()
-    assert_same_rows(spark_rows(result, ["window_start", "rows", "breaks"]),
-                     [tuple(int(v) if isinstance(v, (int, float)) and not hasattr(v, "hour") else v for v in row)
-                      for row in expected], label="hourly")
+@pytest.mark.parametrize("order", ["file", "delivery", "backwards"])
+def test_hourly_volume_in_any_order(spark, small, scratch, order):
+    """Against a plain count, with the feed in one file or in four that come in order of delivery or the other way round."""
+    first, hours, late = {}, collections.Counter(), 0
+    rows = [tuple(r) for r in read_table(spark, small, "scores").select(
+        "match_id", F.unix_micros("loaded_at"), F.size(parse_breaks("breaks_50plus_str"))).collect()]
+    for match, at, _ in rows:
+        first[match] = min(first.get(match, at), at)
+    held = collections.Counter()
+    for match, at, n in rows:
+        if match and at > first[match] + 3 * 86_400_000_000:
+            late += 1
+        else:
+            hours[at // 3_600_000_000] += 1
+            held[at // 3_600_000_000] += n
+    if order == "file":
+        result = jobs.scores_stream_hourly_volume(spark, small, posixpath.join(scratch, "job"))
+    else:
+        feed = read_table(spark, small, "scores").withColumn("part", F.ntile(4).over(Window.orderBy("loaded_at")))
+        paths = [posixpath.join(scratch, f"piece{i}") for i in (range(4) if order == "delivery" else range(3, -1, -1))]
+        for path in paths:
+            feed.where(F.col("part") == int(path[-1]) + 1).drop("part").coalesce(1).write.parquet(path)
+        folder, add = _stream_dir(spark, paths, "scores", scratch)
+        for _ in range(2):
+            add()
+            add()
+            result = ss.scores_stream_hourly_volume(spark, _stream(spark, folder, "scores"), posixpath.join(scratch, "job"))
+    got = {r[0] and r[0] // 3_600_000_000: (r[1], r[2]) for r in result.select(F.unix_micros("window_start"), "rows", "breaks").collect()}
+    assert late and got == {h: (n, held[h]) for h, n in hours.items()} | {None: (late, 0)}
 
 
 def test_title_alerts_final_state(spark, small, scratch):
