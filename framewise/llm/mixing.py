@@ -65,8 +65,9 @@ def _decide(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
 
 def _measured(docs: DataFrame, preference: Column | None, id_col: str, text_col: str, source_col: str) -> list[Column]:
-    return [F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-            (preference if preference is not None else F.lit(1.0)).cast("double").alias("preference")]
+    size = word_count(F.col(text_col))
+    return [F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"),
+            (preference if preference is not None else F.log2(size + 2)).cast("double").alias("preference")]
 
 
 def plan_mix(sizes: DataFrame, path: str, weights: tuple[float, ...], most_copies: int, seed: int) -> DataFrame:
@@ -107,8 +108,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), most_copi
 
     The document is taken ``copies`` times whole and once more for its first ``extra`` words, which is 0 but
     for the document at which its source meets its target. ``taken`` counts words, never above ``most_copies`` times
-    ``size``. ``preference``, a positive column over ``docs``, makes inclusion in the sampled part unequal within a source;
-    without it the chance follows the source's share alone. The choice depends on ids, sizes and ``seed``, so reruns agree;
+    ``size``. ``preference``, a positive column over ``docs``, says how likely a document is to be in the sampled part of its
+    source; without it the likelihood grows with the logarithm of the document's size, so that whole articles go before fragments. The choice depends on ids, sizes and ``seed``, so reruns agree;
     rows alike in id and size share their rank. Null sources form a source of their own; documents without words are never
     taken; an empty table gives no rows.
     """
@@ -121,15 +122,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), most_copi
 
 def apply_mix(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), most_copies: int = 3, seed: int = 11,
               id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` as often as ``mix`` takes them, with the same columns; a part of a text is its first words."""
+    """The rows of ``docs`` as often as ``mix`` takes them, with the same columns.
+
+    Texts stay whole: the document at which a source meets its target is taken once more if ``mix`` takes half of it or more.
+    """
     path = run_folder(docs.sparkSession, "mixing")
     docs.select(*_measured(docs, None, id_col, text_col, source_col)).write.parquet(f"{path}/sizes")
     plan = plan_mix(docs.sparkSession.read.parquet(f"{path}/sizes"), path, weights, most_copies, seed)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *_measured(docs, None, id_col, text_col, source_col))
     rows = rows.select(F.inline(F.array(F.struct(*rows.columns))))  # so that sizes are worked out once
-    rows = _decide(rows, plan, seed).select("row", "extra", F.explode(F.sequence(F.lit(1), F.col("copies") + (F.col("extra") > 0).cast("int"))).alias("copy"), "copies")
-    text = F.col("row").getField(text_col)
-    part = F.array_join(F.slice(F.split(F.btrim(text, F.lit(SPACE)), "[ \\x09-\\x0D]+"), 1, F.col("extra").cast("int")), " ")
-    # sequence(1, 0) counts down, so rows that are not taken are dropped here.
-    rows = rows.where(F.col("copy") <= F.col("copies") + (F.col("extra") > 0).cast("int")).where("copy > 0 and (copies > 0 or extra > 0)")
-    return rows.select(*[F.when(F.col("copy") > F.col("copies"), part).otherwise(text).alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])
+    times = F.col("copies") + (F.col("extra") > 0).cast("int") * (2 * F.col("extra") >= F.col("size")).cast("int")
+    rows = _decide(rows, plan, seed).select("row", times.alias("times")).where("times > 0")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

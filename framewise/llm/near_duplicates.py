@@ -232,10 +232,9 @@ def keep_one(docs: DataFrame, similarity: float = 0.85, id_col: str = "doc_id",
     group(docs, similarity, id_col, text_col).write.parquet(f"{path}/groups")
     groups = docs.sparkSession.read.parquet(f"{path}/groups")
     few = lambda rows: F.broadcast(rows) if rows.count() <= _SMALL_ROWS else rows
-    dropped = groups.where("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    same = F.col(f"`{id_col}`").cast("long") == F.col("_id")
-    left = docs.join(few(dropped), same, "left_anti")
-    repeated = few(groups.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 and _id is not null").select("_id"))
-    order = Window.partitionBy("_id").orderBy(F.col(text_col).isNull(), text_col)
-    first = left.join(repeated, same).withColumn("_place", F.row_number().over(order)).where("_place = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
-    return left.join(repeated, same, "left_anti").unionByName(first)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{id_col}`").cast("long").alias("doc_id"))
+    left = rows.join(few(groups.where("not kept").select("doc_id").distinct()), "doc_id", "left_anti")
+    repeated = few(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    text = F.col("row").getField(text_col)
+    first = left.join(repeated, "doc_id").withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy(text.isNull(), text))).where("place = 1")
+    return left.join(repeated, "doc_id", "left_anti").select("row").union(first.select("row")).select("row.*")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<kind:string,start:long,end:long,text:string,score:double>>"
+_PIECE = 128
 _CONTEXT = 40  # characters before a span in which a context word counts
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
@@ -72,25 +73,43 @@ KINDS = [
 ]
 
 
+def _running(values: Column) -> Column:
+    """Sums of the first, the first two, ... of an array of whole numbers.
+
+    Arrays grow by copying, so the sums are made in pieces of _PIECE and these then put in line: the time is in proportion to the
+    length up to many thousands of pieces.
+    """
+    def sums(part: Column) -> Column:
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<long>").alias("sums"))
+        grow = lambda s, v: F.struct((s["at"] + v).alias("at"), F.array_append(s["sums"], s["at"] + v).alias("sums"))
+        return F.aggregate(part, start, grow, lambda s: s["sums"])
+
+    pieces = F.transform(F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_PIECE)), lambda first: sums(F.slice(values, first, _PIECE)))
+    joined = lambda own: F.flatten(F.zip_with(own, F.concat(F.array(F.lit(0).cast("long")), sums(F.transform(own, lambda x: F.coalesce(F.element_at(x, -1), F.lit(0).cast("long"))))),
+                                              lambda part, before: F.transform(F.coalesce(part, F.array().cast("array<long>")), lambda x: x + before)))
+    return F.element_at(F.transform(F.array(pieces), joined), 1)
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """All valid matches of one kind, from the text between matches and the matches themselves."""
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), found.alias("hit"))
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.coalesce(F.length(pair["hit"]), F.lit(0))
-        before = F.lower(F.concat(F.right(state["before"], F.lit(_CONTEXT)), F.right(pair["gap"], F.lit(_CONTEXT))))
-        near = F.right(before, F.lit(_CONTEXT)).rlike(rf"\b(?:{kind.context})")
-        span = F.struct(F.lit(kind.name).alias("kind"), start.cast("long").alias("start"), end.cast("long").alias("end"),
-                        pair["hit"].alias("text"), F.when(near, min(1.0, kind.score + 0.2)).otherwise(kind.score).cast("double").alias("score"))
-        return F.struct(end.alias("at"), F.coalesce(pair["hit"], F.lit("")).alias("before"),
-                        F.when(pair["hit"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(SPAN).alias("spans"))
-    spans = F.filter(F.aggregate(pairs, start, add, lambda s: s["spans"]), lambda s: kind.valid(s["text"]))
+    gaps_and_hits = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hit"))
+
+    def placed(pairs: Column) -> Column:
+        ends = _running(F.transform(pairs, lambda p: (F.length(p["gap"]) + F.coalesce(F.length(p["hit"]), F.lit(0))).cast("long")))
+        return F.arrays_zip(F.transform(pairs, lambda p, i: F.struct(p["gap"].alias("gap"), p["hit"].alias("hit"), F.get(pairs, i - 1)["hit"].alias("before"))).alias("pair"), ends.alias("end"))
+
+    def span(x: Column) -> Column:
+        hit = x["pair"]["hit"]
+        before = F.concat(F.right(F.coalesce(x["pair"]["before"], F.lit("")), F.lit(_CONTEXT)), F.right(x["pair"]["gap"], F.lit(_CONTEXT)))
+        near = F.right(F.lower(before), F.lit(_CONTEXT)).rlike(rf"\b(?:{kind.context})")
+        return F.struct(F.lit(kind.name).alias("kind"), (x["end"] - F.length(hit)).alias("start"), x["end"].alias("end"), hit.alias("text"),
+                        F.when(near, min(1.0, kind.score + 0.2)).otherwise(kind.score).cast("double").alias("score"))
+
+    # An array of one, so that matches are searched once for both uses.
+    found = F.element_at(F.transform(F.array(gaps_and_hits), placed), 1)
+    spans = F.transform(F.filter(found, lambda x: x["pair"]["hit"].isNotNull() & kind.valid(x["pair"]["hit"])), span)
     occurs = F.contains(text, F.lit(kind.hint)) if kind.hint else text.rlike(kind.pattern)
-    return F.when(occurs, spans).otherwise(F.array().cast(SPAN))
+    return F.when(occurs, spans.cast(SPAN)).otherwise(F.array().cast(SPAN))
 
 
 def find(docs: DataFrame, text_col: str = "text", least_score: float = 0.5) -> DataFrame:

@@ -1,8 +1,8 @@
 """Score texts by masked pseudo-likelihood: how well each word follows from the words on both sides of it.
 
-A small window network predicts a hidden word from its neighbours. It is trained on the whole corpus: in every round each
-task starts from the same weights, hides a share of the words of all its texts and learns to fill them in, and Spark
-averages the tasks' weights by the number of words. The score of a text is the sum of the log-probabilities of all its
+A small window network predicts a hidden word from its neighbours. It is trained on the whole corpus: the rounds hide
+disjoint shares of the words, which together are all of them. In a round each task starts from the same weights and learns
+to fill in the hidden words of all its texts, and Spark averages the tasks' weights by the number of words. The score of a text is the sum of the log-probabilities of all its
 words, each given its neighbours.
 
 The network predicts numbers. Frequent words have their own, the others share some, and a word that shares a number has
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.text_arrays import Block, blocks
+from framewise.llm.text_arrays import Block, blocks, mixed
 from framewise.sources.storage import run_folder
 
 REACH = 2  # neighbours on either side
@@ -29,6 +29,7 @@ CLASSES = 32  # least number of classes: words are predicted in two steps, a cla
 WORDS = CLASSES * CLASSES
 SHARED = 64  # numbers that rare words share, by the first six bits of their hash
 SIZE = 16
+_LESSON = 4096  # words learned from at once
 _SENT = 1_000_000  # most words whose counts are sent to every task; the others' counts are joined
 _HELD = 2_000_000  # counts that a task holds before it merges them
 _UNIT = 2.0**32  # joined logarithms are added as whole numbers of this part, so that their order does not matter
@@ -230,8 +231,8 @@ def learn_words(docs: DataFrame, text_col: str = "text") -> Vocabulary:
     return Vocabulary(numbering, words[order], np.log(counts[order]), np.log(np.maximum(totals, 1)), counted.where((F.col("n") > 1) & (F.col("n") < least)))
 
 
-def train_round(docs: DataFrame, numbering: Numbering, start: Network, turn: int, hidden_share: float, text_col: str = "text") -> Network:
-    """Train from ``start`` on all texts, hiding ``hidden_share`` of their words, and average over the tasks."""
+def train_round(docs: DataFrame, numbering: Numbering, start: Network, turn: int, rounds: int, text_col: str = "text") -> Network:
+    """Train from ``start`` on all texts, hiding share ``turn`` of ``rounds`` of their words, and average over the tasks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Network.from_flat(start.flat(), start.classes)
         seen = [np.full(s, 1e-6, np.float32) for s in _shapes(start.classes)]
@@ -241,10 +242,12 @@ def train_round(docs: DataFrame, numbering: Numbering, start: Network, turn: int
                 hashes, counts = word_hashes(block)
                 words, _ = numbering.numbers(hashes)
                 near = windows(words, counts, numbering.classes**2)
-                rng = np.random.default_rng([turn, block.first, len(words)])
-                masked = rng.permutation(np.flatnonzero(rng.random(len(words)) < hidden_share))
-                for i in range(0, len(masked), 1024):
-                    rows = masked[i: i + 1024]
+                place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+                draw = mixed(hashes.view(np.uint64) + mixed(place.astype(np.uint64)))  # the same in every round, wherever the text lies
+                masked = np.flatnonzero(draw % np.uint64(rounds) == turn)
+                masked = masked[np.argsort(draw[masked])]
+                for i in range(0, len(masked), _LESSON):
+                    rows = masked[i: i + _LESSON]
                     model.learn(near[rows], words[rows], seen)
                 learned += len(masked)
         if learned:
@@ -259,12 +262,12 @@ def train_round(docs: DataFrame, numbering: Numbering, start: Network, turn: int
     return Network.from_flat(flat, start.classes)
 
 
-def fit(docs: DataFrame, rounds: int = 2, hidden_share: float = 0.125, text_col: str = "text") -> tuple[Vocabulary, Network]:
-    """Number the words of the corpus and train the network on it."""
+def fit(docs: DataFrame, rounds: int = 2, text_col: str = "text") -> tuple[Vocabulary, Network]:
+    """Number the words of the corpus and train the network on each of them once."""
     vocabulary = learn_words(docs, text_col)
     model = Network.new(vocabulary.numbering.classes)
     for turn in range(rounds):
-        model = train_round(docs, vocabulary.numbering, model, turn, hidden_share, text_col)
+        model = train_round(docs, vocabulary.numbering, model, turn, rounds, text_col)
     return vocabulary, model
 
 

@@ -7,6 +7,7 @@ is left out when that bound is below the worst k-th score that the queries of it
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 _QUERIES, _CANDIDATES = 1024, 16_384  # vectors in a block
 _LEAF, _CHILDREN = 128, 24
-_LARGEST = 2**31 - 1
+_SCORE = pa.decimal128(38, 0)
 
 
 @dataclass
@@ -60,10 +61,12 @@ def cover_tree(points: np.ndarray, leaf: int = _LEAF) -> Node:
 def best_scores(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the k best candidates of each query, by score and then smaller id; a missing one has id -1.
 
-    All numbers are whole. Scores are worked out in floating point where that is exact, else in 64-bit integers.
+    All numbers are whole. Scores are worked out in floating point where that is exact, else in whole numbers of any size.
     """
-    exact = np.abs(queries).max(initial=0) * np.abs(points).max(initial=0) * max(queries.shape[1], 1) < 2.0**53
-    q, p = (queries.astype(float), points.astype(float)) if exact else (queries, points)
+    largest = [float(np.abs(x.astype(float)).max(initial=0)) for x in (queries, points)]
+    if largest[0] * largest[1] * max(queries.shape[1], 1) >= 2.0**53:
+        return _best_of_large(queries, query_ids, points, ids, k)
+    q, p = queries.astype(float), points.astype(float)
     none = np.iinfo(np.int64).min
     found, scores = np.full((len(q), k), -1, np.int64), np.full((len(q), k), none, np.int64)
     query_tree, tree = cover_tree(queries.astype(float), 32), cover_tree(points.astype(float))
@@ -93,6 +96,20 @@ def best_scores(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray,
     return found, scores
 
 
+def _best_of_large(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for components so large that only whole numbers of any size are exact; these are few, and all are compared."""
+    found, scores = np.full((len(queries), k), -1, np.int64), np.full((len(queries), k), None, object)
+    points = points.astype(object)
+    for i, (query, own) in enumerate(zip(queries.astype(object), query_ids)):
+        best = heapq.nsmallest(k, ((-score, other) for score, other in zip((points @ query).tolist(), ids.tolist()) if other != own))
+        found[i, :len(best)], scores[i, :len(best)] = [other for _, other in best], [-score for score, _ in best]
+    return found, scores
+
+
+def _held(score: int) -> int:
+    return max(min(score, 10**38 - 1), 1 - 10**38)
+
+
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     def unpack(members: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
         ids = members.values.field("id").to_numpy()
@@ -102,19 +119,21 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
         for i in range(batch.num_rows):
             (query_ids, queries), (ids, points) = unpack(batch.column(0)[i]), unpack(batch.column(1)[i])
             found, scores = best_scores(queries, query_ids, points, ids, k)
-            there = found.ravel() >= 0 if ids.min() >= 0 else scores.ravel() > np.iinfo(np.int64).min
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, k)[there]), pa.array(found.ravel()[there]), pa.array(scores.ravel()[there])],
+            flat = scores.ravel()
+            there = np.array([v is not None for v in flat]) if flat.dtype == object else flat > np.iinfo(np.int64).min
+            flat = pa.array([_held(v) for v in flat[there]], _SCORE) if flat.dtype == object else pa.array(flat[there]).cast(_SCORE)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, k)[there]), pa.array(found.ravel()[there]), flat],
                                              ["query_id", "vec_id", "score"])
 
 
 def quantised(vectors: DataFrame, scale: int = 256, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``id, vector`` with every component x as floor(scale * x), held within 32 bits.
+    """``id, vector`` with every component x as floor(scale * x), held within 64 bits.
 
     Vectors that are null or hold null or non-finite components are left out, as are null ids.
     """
     x = F.transform(F.col(vector_col), lambda v: v.cast("double"))
     good = F.forall(x, lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False)))
-    whole = F.transform(x, lambda v: F.floor(F.least(F.greatest(v * scale, F.lit(-float(_LARGEST))), F.lit(float(_LARGEST)))).cast("long"))
+    whole = F.transform(x, lambda v: F.floor(v * scale).cast("long"))
     return vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & good).select(F.col(id_col).cast("long").alias("id"), whole.alias("vector"))
 
 
@@ -123,7 +142,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both inputs have ``id`` and ``vector``, an array of whole numbers; shorter vectors count as filled up with zeros. A
     query's own id is no candidate. Ties go to the smaller id. With fewer candidates there are fewer rows, with none
-    none. Ids should be unique.
+    none. A score beyond 64 bits has its rank but is null. Ids should be unique.
     """
     size = vectors.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     asked = queries.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
@@ -138,6 +157,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     # Every block of the query set meets every block of candidates in a task of its own.
     asking = packed(queries, -(-asked[0] // _QUERIES) or 1, "queries").select("queries", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     pairs = asking.join(packed(vectors, blocks, "candidates"), "block").select("queries", "candidates")
-    found = pairs.mapInArrow(lambda b: _search(b, k), "query_id long, vec_id long, score long")
+    found = pairs.mapInArrow(lambda b: _search(b, k), "query_id long, vec_id long, score decimal(38,0)")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").try_cast("long").alias("score"))

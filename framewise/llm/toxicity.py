@@ -22,6 +22,7 @@ from framewise.llm.text_arrays import Block, blocks
 BITS = 17  # buckets of n-grams, as a power of two
 SIZES = (3, 4, 5, 6)
 PASSAGE = 8  # words
+SHIFTS = (0, PASSAGE // 2)  # passages overlap by half, so that none cuts an insult of a few words
 _OPENING = np.uint64(0x5851F42D4C957F2D)  # sets n-grams at the start of a word apart
 
 
@@ -44,11 +45,11 @@ def subwords(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return np.concatenate(owners), np.concatenate(buckets), which, np.repeat(np.arange(block.size), counts)
 
 
-def _passages(text: np.ndarray) -> np.ndarray:
-    """Number of the passage of each word; passages do not cross texts."""
+def _passages(text: np.ndarray, shift: int = 0) -> np.ndarray:
+    """Number of the passage of each word; passages do not cross texts, and the first is ``shift`` words shorter."""
     first = np.flatnonzero(np.diff(text, prepend=-1))
     place = np.arange(len(text)) - np.repeat(first, np.diff(first, append=len(text)))
-    return np.cumsum(place % PASSAGE == 0) - 1
+    return np.cumsum((place == 0) | ((place + shift) % PASSAGE == 0)) - 1
 
 
 def _means(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
@@ -70,21 +71,24 @@ class Model:
         owner, bucket, which, text = subwords(block)
         if len(which):
             word = np.bincount(owner, self.weights[bucket]) / np.bincount(owner)
-            passage = _passages(text)
-            values = np.bincount(passage, word[which]) / np.bincount(passage)
-            first = np.flatnonzero(np.diff(passage, prepend=-1))
-            np.maximum.at(out, text[first], values)
+            for shift in SHIFTS:
+                passage = _passages(text, shift)
+                values = np.bincount(passage, word[which]) / np.bincount(passage)
+                first = np.flatnonzero(np.diff(passage, prepend=-1))
+                np.maximum.at(out, text[first], values)
         return out
 
     def score(self, block: Block) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.odds(block) + self.shift, -30, 30)))
 
 
-def train(texts: list[str], labels: np.ndarray, size: int = 8, epochs: int = 4, batch: int = 100, rate: float = 0.05) -> Model:
+def train(texts: list[str], labels: np.ndarray, size: int = 8, steps: int = 200, batch: int = 100, rate: float = 0.05) -> Model:
     """Train n-gram vectors and softmax together by Adagrad.
 
-    The first epoch learns from whole texts, the others from each text's most toxic passage: it is the one that a
-    toxic label speaks of, and the one that a clean label most needs to correct.
+    Every epoch learns from one passage of each text, the most toxic one: it is the one that a toxic label speaks of, and the
+    one that a clean label most needs to correct. The first half of the epochs takes for it the passage whose n-grams occur
+    in more toxic texts than chance would have it, which finds insults that few labelled texts hold. There are four epochs, or as many as
+    it takes to make ``steps`` steps.
     """
     rng = np.random.default_rng(3)
     vectors = rng.normal(0, 0.1, (2**BITS, size))
@@ -99,23 +103,38 @@ def train(texts: list[str], labels: np.ndarray, size: int = 8, epochs: int = 4,
         rows = order[i: i + batch]
         [block] = blocks(pa.array([texts[r] for r in rows], pa.string()), most=1 << 40)
         parts.append((rows, subwords(block)))
+    in_texts = np.zeros((2, 2**BITS))
+    for rows, (owner, bucket, which, text) in parts:
+        words = np.unique(text * (owner.max(initial=0) + 1) + which)  # distinct words of each text
+        of, word = np.divmod(words, owner.max(initial=0) + 1)
+        by_word = np.argsort(owner, kind="stable")
+        ends = np.searchsorted(owner[by_word], np.arange(owner.max(initial=0) + 2))
+        count = np.diff(ends)[word]
+        at = np.repeat(ends[word], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        held = np.unique(np.repeat(of, count) * 2**BITS + bucket[by_word][at])
+        np.add.at(in_texts, (labels[rows][held >> BITS].astype(int), held & 2**BITS - 1), 1)
+    chance = in_texts.sum(axis=0) * labels.mean()
+    surprise = (in_texts[1] - chance) / np.sqrt(chance + 1)
+    epochs = max(4, -(-steps // max(len(parts), 1)))
     for epoch in range(epochs):
         for rows, (owner, bucket, which, text) in parts:
             if not len(which):
                 continue
             used, place = np.unique(bucket, return_inverse=True)
             word = _means(vectors[used][place], owner, owner.max() + 1)
-            group = text if epoch == 0 else _passages(text)
+            group = _passages(text, SHIFTS[epoch % len(SHIFTS)])
             groups = group.max() + 1
             bag = _means(word[which], group, groups)
             logits = bag @ softmax
             of = np.zeros(groups, np.int64)
             of[group] = text
             toxic = logits[:, 1] - logits[:, 0]
+            if 2 * epoch < epochs:
+                toxic = np.bincount(group, (np.bincount(owner, surprise[bucket]) / np.bincount(owner))[which]) / np.bincount(group)
             chosen = np.lexsort((-toxic, of))
             chosen = chosen[np.diff(of[chosen], prepend=-1) != 0]  # one bag for each text with words
             y, w = labels[rows][of[chosen]], weight[rows][of[chosen]]
-            error = (1 / (1 + np.exp(-np.clip(toxic[chosen], -30, 30))) - y) * w / len(rows)
+            error = (1 / (1 + np.exp(-np.clip((logits[:, 1] - logits[:, 0])[chosen], -30, 30))) - y) * w / len(rows)
             slope = np.column_stack([-error, error])
             to_bag = np.zeros((groups, size))
             to_bag[chosen] = slope @ softmax.T
@@ -147,7 +166,7 @@ def calibrated(model: Model, texts: list[str], labels: np.ndarray, toxic_share:
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2_500) -> Model:
     """Train on at most ``per_class`` labelled documents of either kind that are not held out; a fifth calibrates."""
-    rows = training_sample(docs, labels, "toxic", per_class, most_chars=10_000).collect()
+    rows = training_sample(docs, labels, "toxic", per_class).collect()
     texts, y = [r["text"] for r in rows], np.array([r["label"] for r in rows], float)
     share = labels.where(~held_out(F.col("doc_id"))).agg(F.avg("toxic")).first()[0] or 0.0
     last = np.arange(len(y)) % 5 == 4

@@ -45,7 +45,7 @@ def test_words_that_follow_from_their_neighbours_score_higher(spark):
     cycle = [f"w{i}" for i in range(20)]
     text = lambda: " ".join(cycle[(s + k) % 20] for s in [rng.randrange(20)] for k in range(200))
     docs = spark.createDataFrame([(i, text()) for i in range(400)], "doc_id long, text string").coalesce(2)
-    number, model = pseudo_likelihood.fit(docs, rounds=2, hidden_share=0.5)
+    number, model = pseudo_likelihood.fit(docs)
     shuffled = " ".join(rng.choices(cycle, k=200))
     odd = spark.createDataFrame([(1, text()), (2, shuffled), (3, None), (4, " ")], "doc_id long, text string")
     got = {r["doc_id"]: r["mean_log_probability"] for r in pseudo_likelihood.score(odd, number, model).collect()}
@@ -76,17 +76,17 @@ def test_search_equals_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(0)
     middle = rng.normal(0, 1, (12, 6))
     points = np.concatenate([middle[rng.integers(0, 12, 900)] + rng.normal(0, 0.05, (900, 6)), np.tile(middle[:1], (300, 1))])
-    rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)] + [(5000, None), (5001, [1.0, None]), (5002, [float("nan")] * 6), (5003, [1e30, 0.0]), (5004, [])]
+    rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)] + [(5000, None), (5001, [1.0, None]), (5002, [float("nan")] * 6), (5003, [1e8, 0.0]), (5004, []), (5050, [-4e9, 1e12])]
     vectors = similarity_search.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     monkeypatch.setattr(similarity_search, "_CANDIDATES", 400)
     got = sorted(tuple(r) for r in similarity_search.top_k(vectors, vectors.where("id % 50 = 0")).collect())
-    known = {r["id"]: np.array(list(r["vector"]) + [0] * (6 - len(r["vector"]))) for r in vectors.collect()}
-    assert set(known) == set(range(1200)) | {5003, 5004}
+    known = {r["id"]: np.array(list(r["vector"]) + [0] * (6 - len(r["vector"])), object) for r in vectors.collect()}
+    assert set(known) == set(range(1200)) | {5003, 5004, 5050}
     want = []
     for q in [i for i in known if i % 50 == 0]:
         scores = sorted((-int(known[q] @ v), i) for i, v in known.items() if i != q)
-        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
-    assert got == sorted(want)
+        want += [(q, n + 1, i, -s if -2**63 <= -s < 2**63 else None) for n, (s, i) in enumerate(scores[:5])]
+    assert got == sorted(want) and None not in [g[3] for g in got[:-5]]
     assert similarity_search.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
