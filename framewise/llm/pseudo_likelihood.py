@@ -1,7 +1,7 @@
 """Score texts by masked pseudo-likelihood: how well each word follows from the words on both sides of it.
 
-A small window network predicts a hidden word from its neighbours. It is trained on the whole corpus: the rounds hide
-disjoint shares of the words, which together are all of them. In a round each task starts from the same weights and learns
+A small window network predicts a hidden word from its neighbours. It is trained on the whole corpus: every word is
+hidden once, all in one round or disjoint shares of them in several. In a round each task starts from the same weights and learns
 to fill in the hidden words of all its texts, and Spark averages the tasks' weights by the number of words. The score of a text is the sum of the log-probabilities of all its
 words, each given its neighbours.
 
@@ -103,7 +103,7 @@ def windows(words: np.ndarray, counts: np.ndarray, beyond: int = WORDS) -> np.nd
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
+    x = np.exp(np.clip(x, -60, 60))  # cheaper than taking off each row's maximum, and training stays well within
     return x / x.sum(axis=1, keepdims=True)
 
 
@@ -262,8 +262,11 @@ def train_round(docs: DataFrame, numbering: Numbering, start: Network, turn: int
     return Network.from_flat(flat, start.classes)
 
 
-def fit(docs: DataFrame, rounds: int = 2, text_col: str = "text") -> tuple[Vocabulary, Network]:
-    """Number the words of the corpus and train the network on each of them once."""
+def fit(docs: DataFrame, rounds: int = 1, text_col: str = "text") -> tuple[Vocabulary, Network]:
+    """Number the words of the corpus and train the network on each of them once.
+
+    More rounds average the tasks' weights more often, which fits a little better and reads the corpus again each time.
+    """
     vocabulary = learn_words(docs, text_col)
     model = Network.new(vocabulary.numbering.classes)
     for turn in range(rounds):
