@@ -29,7 +29,7 @@ CLASSES = 32  # least number of classes: words are predicted in two steps, a cla
 WORDS = CLASSES * CLASSES
 SHARED = 64  # numbers that rare words share, by the first six bits of their hash
 SIZE = 16
-_LESSON = 4096  # words learned from at once
+_LESSON = 8192  # words learned from at once
 _SENT = 1_000_000  # most words whose counts are sent to every task; the others' counts are joined
 _HELD = 2_000_000  # counts that a task holds before it merges them
 _UNIT = 2.0**32  # joined logarithms are added as whole numbers of this part, so that their order does not matter
@@ -145,10 +145,12 @@ class Network:
             p = _softmax(h @ to_class + class_bias)[np.arange(len(h)), group]
             order = np.argsort(group, kind="stable")
             ends = np.searchsorted(group[order], np.arange(classes + 1))
+            sorted_h, sorted_place, inner = h[order], place[order], np.empty(len(h), h.dtype)
             for c in range(classes):
-                rows = order[ends[c]: ends[c + 1]]
-                if len(rows):
-                    p[rows] *= _softmax(h[rows] @ to_word[c] + word_bias[c])[np.arange(len(rows)), place[rows]]
+                rows = slice(ends[c], ends[c + 1])
+                if ends[c] < ends[c + 1]:
+                    inner[rows] = _softmax(sorted_h[rows] @ to_word[c] + word_bias[c])[np.arange(ends[c + 1] - ends[c]), sorted_place[rows]]
+            p[order] *= inner
             out[i: i + step] = np.log(np.maximum(p, 1e-30))
         return out
 
@@ -163,13 +165,15 @@ class Network:
         steps = [None, h.T @ error / n, error.mean(axis=0), np.zeros_like(to_word), np.zeros_like(word_bias)]
         order = np.argsort(group, kind="stable")
         ends = np.searchsorted(group[order], np.arange(classes + 1))
+        sorted_h, sorted_place, sorted_back = h[order], place[order], np.empty_like(h)
         for c in range(classes):
-            rows = order[ends[c]: ends[c + 1]]
-            if len(rows):
-                inner = _softmax(h[rows] @ to_word[c] + word_bias[c])
-                inner[np.arange(len(rows)), place[rows]] -= 1
-                back[rows] += inner @ to_word[c].T
-                steps[3][c], steps[4][c] = h[rows].T @ inner / n, inner.sum(axis=0) / n
+            rows = slice(ends[c], ends[c + 1])
+            if ends[c] < ends[c + 1]:
+                inner = _softmax(sorted_h[rows] @ to_word[c] + word_bias[c])
+                inner[np.arange(len(inner)), sorted_place[rows]] -= 1
+                sorted_back[rows] = inner @ to_word[c].T
+                steps[3][c], steps[4][c] = sorted_h[rows].T @ inner / n, inner.sum(axis=0) / n
+        back[order] += sorted_back
         back *= (1 - h * h) / n
         for i in range(2 * REACH):
             order = np.argsort(near[:, i], kind="stable")
