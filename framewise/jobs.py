@@ -182,6 +182,10 @@ def rolling_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.rolling_win_rate(player_season_records(spark, data_dir))
 
 
+def career_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.career_survival(player_season_records(spark, data_dir))
+
+
 def tournament_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.tournament_champions(_mr(spark, data_dir))
 
@@ -256,6 +260,10 @@ def player_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sl.player_comebacks(_mr(spark, data_dir), read_table(spark, data_dir, "scores"))
 
 
+def close_finishers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sl.close_finishers(_mr(spark, data_dir), read_table(spark, data_dir, "scores"))
+
+
 def edition_field_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     pr = participant_rows(spark, data_dir)
     return fm.edition_field_strength(pr, pl.player_season_records(pr))
@@ -278,6 +286,10 @@ def match_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return vs.match_version_history(read_table(spark, data_dir, "matches"))
 
 
+def season_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vs.season_record_history(*(read_table(spark, data_dir, n) for n in ("matches", "tournaments", "players")))
+
+
 # Order of play and ratings.
 
 def session_clashes(spark: SparkSession, data_dir: str, max_hours: int = 3) -> DataFrame:
@@ -288,6 +300,10 @@ def busy_spells(spark: SparkSession, data_dir: str, rest_days: int = 7) -> DataF
     return sc.busy_spells(participant_rows(spark, data_dir), read_table(spark, data_dir, "sessions"), rest_days)
 
 
+def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sc.event_calendar(*(read_table(spark, data_dir, n) for n in ("tournaments", "matches", "sessions")))
+
+
 def rating_before_match(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     return rt.rating_before_match(participant_rows(spark, data_dir), folder or run_folder(spark, "rating_before_match"))
 
@@ -334,6 +350,10 @@ def match_frame_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.match_frame_reconciliation(frame_results(spark, data_dir), read_table(spark, data_dir, "matches"))
 
 
+def impossible_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.impossible_breaks(ld.clean_scores(read_table(spark, data_dir, "scores")))
+
+
 # Loaders and incremental loads; a named folder is loaded further or resumed, else each run
 # writes to a new one beneath the session's checkpoint folder.
 

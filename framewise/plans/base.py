@@ -17,6 +17,8 @@ All are lazy DataFrames; nothing here triggers a job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,11 @@ def match_results(matches: DataFrame, tournaments: DataFrame, players: DataFrame
     winner is player 1 and the loser player 2 as the feed lists them, even
     when ``score1 < score2``.
     """
+    return with_event_and_players(current_matches(matches), tournaments, players)
+
+
+def with_event_and_players(rows: DataFrame, tournaments: DataFrame, players: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Match rows of the feed in the columns of ``match_results``, followed by their columns ``keep``."""
     register = player_register(players).select("name_key", "full_name", "country")
     p1 = register.select(F.col("name_key").alias("_k1"), F.col("full_name").alias("winner"),
                          F.col("country").alias("winner_country"))
@@ -68,18 +75,18 @@ def match_results(matches: DataFrame, tournaments: DataFrame, players: DataFrame
                          F.col("country").alias("loser_country"))
     t = tournaments.select(F.col("id").alias("tournament_id"), F.col("name").alias("tournament_name"),
                            "year", "status", "category")
-    m = current_matches(matches).select(
+    m = rows.select(
         "match_id", "tournament_id", clean("stage").alias("stage"),
         fold("player1_name").alias("_k1"), fold("player2_name").alias("_k2"),
-        F.col("score1").alias("winner_score"), F.col("score2").alias("loser_score"))
+        F.col("score1").alias("winner_score"), F.col("score2").alias("loser_score"), *keep)
     joined = m.join(t, "tournament_id").join(p1, "_k1").join(p2, "_k2")
     return joined.select(
         "match_id", "tournament_name", "year", "status", "category", "stage",
-        "winner", "winner_country", "winner_score", "loser", "loser_country", "loser_score")
+        "winner", "winner_country", "winner_score", "loser", "loser_country", "loser_score", *keep)
 
 
-def participant_rows(mr: DataFrame) -> DataFrame:
-    """Unfold each match result into one row per participant, result from that side."""
+def participant_rows(mr: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Unfold each match result into one row per participant, result from that side, with the columns ``keep`` added."""
     sides = []
     for side, me, other, mine, theirs in ((1, "winner", "loser", "winner_score", "loser_score"),
                                           (2, "loser", "winner", "loser_score", "winner_score")):
@@ -93,9 +100,9 @@ def participant_rows(mr: DataFrame) -> DataFrame:
             "result": (F.when(f_for > f_against, "W").when(f_for < f_against, "L")
                        .when(f_for == f_against, "D")),
         })
-    rows = unfold_sides(mr, sides, keep=["match_id", "tournament_name", "year", "status", "category", "stage"])
+    rows = unfold_sides(mr, sides, keep=["match_id", "tournament_name", "year", "status", "category", "stage", *keep])
     return rows.select("match_id", "side", "player", "opponent", "frames_for", "frames_against", "result",
-                       "tournament_name", "year", "status", "category", "stage")
+                       "tournament_name", "year", "status", "category", "stage", *keep)
 
 
 def title_rows(mr: DataFrame) -> DataFrame:

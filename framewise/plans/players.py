@@ -38,6 +38,25 @@ def player_season_records(pr: DataFrame) -> DataFrame:
     return g.withColumn("win_percentage", pct("wins", "matches"))
 
 
+def career_survival(seasons: DataFrame) -> DataFrame:
+    """Of the players who began in each year, how many were still playing after one, two and more years.
+
+    A career runs from a player's first season to the last one; years off don't end it. Every span up to the last year of the
+    data has a row, also when nobody is left.
+    """
+    careers = seasons.groupBy("player").agg(F.min("year").alias("debut_year"), F.max("year").alias("last_year"))
+    ends = careers.groupBy("debut_year", "last_year").agg(F.count(F.lit(1)).alias("players"))
+    # From here on there is one row per year, however many players there are.
+    debuts = ends.groupBy("debut_year").agg(F.sum("players").alias("debuts"), F.max("last_year").alias("last_year"),
+                                            F.collect_list(F.struct("last_year", "players")).alias("ends"))
+    spans = debuts.withColumn("final_year", F.max("last_year").over(Window.partitionBy())).select(
+        "debut_year", "debuts", "ends", F.explode(F.sequence(F.lit(0), F.col("final_year") - F.col("debut_year"))).alias("years_later"))
+    until = F.col("debut_year") + F.col("years_later")
+    still = F.aggregate("ends", F.lit(0).cast("bigint"), lambda n, e: n + F.when(e["last_year"] >= until, e["players"]).otherwise(0))
+    return spans.select("debut_year", "years_later", "debuts", still.alias("still_playing")).withColumn(
+        "survival_percentage", pct("still_playing", "debuts"))
+
+
 def rolling_win_rate(seasons: DataFrame, span: int = 3) -> DataFrame:
     """Win rate over a moving window of ``span`` calendar years, and the best such rate so far.
 

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framewise.functions.numeric import utc_day
+from framewise.plans.base import current_matches
+
+UNATTRIBUTED_EVENT = 0
 _HOUR = 3_600_000_000  # microseconds
 _SPAN = 30 * 24 * _HOUR
 
@@ -60,3 +64,26 @@ def busy_spells(participants: DataFrame, sessions: DataFrame, rest_days: int = 7
     return due.groupBy("player", spell.alias("spell")).agg(
         F.min("started_at").alias("first_session"), F.max("started_at").alias("last_session"),
         F.count_distinct("match_id").alias("matches"), F.count(F.lit(1)).alias("sessions")).drop("spell")
+
+
+def event_calendar(tournaments: DataFrame, matches: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every event's first and last day of play, number of days played and place among the events of its year.
+
+    Days are UTC days on which a session of one of the event's current matches began. Events are placed by last day, then first
+    day, then id; one without a year or a day of play has no place.
+    """
+    played = sessions.where("started_at is not null").select("match_id", utc_day("started_at").alias("day")).distinct()
+    days = played.join(current_matches(matches).select("match_id", "tournament_id"), "match_id").select("tournament_id", "day").distinct()
+    span = days.groupBy("tournament_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("playing_days"))
+    events = tournaments.where(F.col("id") != UNATTRIBUTED_EVENT).select(
+        F.col("id").alias("tournament_id"), F.col("name").alias("tournament_name"), "year", "status").join(span, "tournament_id", "left")
+
+    # Events are ranked among those that end on the same day, after the number that ended earlier: no task holds a whole year.
+    placed = F.col("year").isNotNull() & F.col("last_day").isNotNull()
+    ended = events.where(placed).groupBy("year", "last_day").agg(F.count(F.lit(1)).alias("ended"))
+    before = Window.partitionBy("year").orderBy("last_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = ended.select("year", "last_day", F.coalesce(F.sum("ended").over(before), F.lit(0)).alias("earlier"))
+    same_day = F.row_number().over(Window.partitionBy("year", "last_day").orderBy("first_day", "tournament_id"))
+    return events.withColumn("same_day", F.when(placed, same_day)).join(earlier, ["year", "last_day"], "left").select(
+        "tournament_id", "tournament_name", "year", "status", "first_day", "last_day",
+        F.coalesce("playing_days", F.lit(0)).alias("playing_days"), (F.col("earlier") + F.col("same_day")).cast("int").alias("place_in_year"))

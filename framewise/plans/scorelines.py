@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from framewise.functions.numeric import count_when, pct
 from framewise.functions.rules import MAJORS, in_folded, is_pro, spelled_as
 from framewise.functions.text import concat_text, fold
-from framewise.plans.base import frame_points
+from framewise.plans.base import frame_points, participant_rows
 from framewise.plans.players import tournament_champions
 
 
@@ -74,3 +74,24 @@ def player_comebacks(mr: DataFrame, scores: DataFrame) -> DataFrame:
         "match_id", "tournament_name", "year", "status", F.col("champion").alias("player"), F.col("runner_up").alias("opponent"),
         (-F.col("low.lead")).alias("largest_deficit"), F.col("low.frame").alias("after_frame"),
         concat_text(F.col("low.mine"), "-", F.col("low.theirs")).alias("score_then"), "final_score")
+
+
+def close_finishers(mr: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per player, the record in matches that were level with two frames to play, to see who holds up under pressure.
+
+    Level means that each side still needed two frames to win, or one frame to draw in a match that ended level. Matches that
+    begin so close don't count, nor do those whose recorded frames don't add up to the match score.
+    """
+    one, two = F.col("winner_score"), F.col("loser_score")
+    level_at = F.when(one == two, one - 1).otherwise(F.greatest(one, two) - 2)
+    # The side behind must have reached the level score as well, which the match score alone shows.
+    close = mr.withColumn("level_at", level_at).where((F.col("level_at") >= 1) & (F.least(one, two) >= F.col("level_at")))
+    reached = (F.col("frames1") == F.col("level_at")) & (F.col("frames2") == F.col("level_at"))
+    level = _running_scores(close.select("match_id", "winner_score", "loser_score", "level_at"), scores).groupBy(
+        "match_id", "winner_score", "loser_score").agg(
+        F.max("frames1").alias("all1"), F.max("frames2").alias("all2"), F.bool_or(reached).alias("level"))
+    level = level.where((F.col("all1") == one) & (F.col("all2") == two) & F.col("level"))
+    result = F.col("result")
+    record = participant_rows(close.join(level.select("match_id"), "match_id", "left_semi")).groupBy("player").agg(
+        F.count(F.lit(1)).alias("matches"), count_when(result == "W").alias("wins"), count_when(result == "D").alias("draws"))
+    return record.withColumn("win_percentage", pct("wins", "matches"))
