@@ -6,6 +6,7 @@ the statistics of a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 SPACE = " \t\n\u000b\f\r"
 SPACES = "[ \\x09-\\x0D]+"
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks"]
-_POSITION_BITS = 24
+_POSITION_BITS = 31  # as many as the longest array has places
 
 
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -39,11 +40,16 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ordered = F.when(F.size(F.array_distinct("runs")) < F.size("runs"), F.sort_array(F.transform(
         "runs", lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long").bitwiseAND(F.lit(low))))))
     rows = rows.select("row", "text", "words", "lines", "runs", ordered.alias("ordered"))
-    # Sorting keeps only part of each hash, so neighbours that agree in it are compared by their whole hashes.
-    whole = lambda x: F.get("runs", x.bitwiseAND(F.lit(low)).cast("int"))
-    same = lambda a, b: F.coalesce((F.shiftright(a, _POSITION_BITS) == F.shiftright(b, _POSITION_BITS)) & (whole(a) == whole(b)), F.lit(False))
-    twice = F.filter("ordered", lambda x, i: same(x, F.get("ordered", i + 1)) | same(x, F.get("ordered", i - 1)))
-    rows = rows.select("row", "text", "words", "lines", F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.lit(low)))).alias("starts"))
+    # Sorting numbers is fast but keeps only part of each hash, so the runs that agree in it are sorted again by their whole hashes.
+    def repeated(column: str, key: Callable[[Column], Column]) -> Column:
+        same = lambda x, i: F.coalesce(key(x) == key(F.get(column, i)), F.lit(False))
+        return F.filter(column, lambda x, i: same(x, i + 1) | same(x, i - 1))
+
+    place = lambda x: x.bitwiseAND(F.lit(low))
+    alike = F.transform(repeated("ordered", lambda x: F.shiftright(x, _POSITION_BITS)),
+                        lambda x: F.struct(F.get("runs", place(x).cast("int")).alias("hash"), place(x).alias("place")))
+    rows = rows.select("row", "text", "words", "lines", F.sort_array(alike).alias("alike"))
+    rows = rows.select("row", "text", "words", "lines", F.sort_array(F.transform(repeated("alike", lambda x: x["hash"]), lambda x: x["place"])).alias("starts"))
     new_words = F.transform("starts", lambda p, i: F.coalesce(F.least(F.get("starts", i + 1) - p, F.lit(3)), F.lit(3)))
     count = lambda pattern: (F.length("text") - F.length(F.regexp_replace("text", pattern, ""))).cast("long")
     rows = rows.select(
