@@ -57,3 +57,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose table was written to its end; none if ``path`` does not exist."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in fs.listStatus(jpath)]
+    return [name for name in names if path_exists(spark, posixpath.join(path, name, "_SUCCESS"))]

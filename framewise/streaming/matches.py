@@ -11,7 +11,7 @@ from framewise.functions.rules import is_pro, is_title_stage
 from framewise.functions.text import clean, concat_text, fold
 from framewise.plans.base import UNATTRIBUTED_MATCH, player_register_names
 from framewise.sources.schemas import MATCH_FIELDS
-from framewise.streaming.changelog import latest_view, log_before, run_available, write_batch
+from framewise.streaming.changelog import latest_view, run_available, write_changes
 
 _NON_TIME = [c for c in MATCH_FIELDS if c != "loaded_at"]
 
@@ -37,7 +37,7 @@ def matches_stream_upsert(spark: SparkSession, stream: DataFrame, out_dir: str)
     """
     log = posixpath.join(out_dir, "changes")
     run_available(latest_match_state(stream), posixpath.join(out_dir, "checkpoint"),
-                  lambda df, batch_id: write_batch(df, log, batch_id))
+                  lambda df, batch_id: write_changes(df, log, batch_id, ["match_id"]))
     return current_table(spark, log)
 
 
@@ -90,17 +90,18 @@ def title_alerts_stream(spark: SparkSession, stream: DataFrame, tournaments: Dat
                 .select("match_id", "tournament_name", "year", *_champion_columns(), "versions", "loaded_at",
                         (F.coalesce(F.col("_pro"), F.lit(False)) & F.coalesce(is_title_stage(clean("stage")), F.lit(False)))
                         .alias("is_final")))
-        write_batch(rows, state_log, batch_id)
-        published = log_before(spark, alerts_log, batch_id)
+        write_changes(rows, state_log, batch_id, ["match_id"])
+        published = latest_view(spark, alerts_log, ["match_id"], before=batch_id)
         news = F.col("is_final")
         if published is not None:
             shown = ["tournament_name", "year", "champion", "runner_up", "final_score"]
-            last = published.groupBy("match_id").agg(F.max(F.struct("loaded_at", "withdrawn", *shown)).alias("_last"))
+            last = published.select("match_id", F.struct("withdrawn", *shown).alias("_last"))
             rows = rows.join(last, "match_id", "left")
             same = F.struct(*shown).eqNullSafe(F.struct(*[F.col(f"_last.{c}") for c in shown]))
             standing = F.col("_last").isNotNull() & ~F.coalesce(F.col("_last.withdrawn"), F.lit(False))
             news = F.when(F.col("is_final"), ~(standing & same)).otherwise(standing)
-        write_batch(rows.where(news).withColumn("withdrawn", ~F.col("is_final")).drop("is_final", "_last"), alerts_log, batch_id)
+        alerts = rows.where(news).withColumn("withdrawn", ~F.col("is_final")).drop("is_final", "_last")
+        write_changes(alerts, alerts_log, batch_id, ["match_id"])
 
     run_available(state, posixpath.join(out_dir, "checkpoint"), sink)
     view = latest_view(spark, state_log, ["match_id"])

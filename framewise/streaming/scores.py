@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from framewise.functions.rules import CENTURY, is_pro
 from framewise.functions.text import break_text_kind, clean, fold, parse_breaks
 from framewise.plans.base import UNATTRIBUTED_MATCH, current_matches, player_register_names
 from framewise.sources.schemas import SCORE_ROW_KEY
-from framewise.streaming.changelog import latest_view, log_before, read_log, run_available, write_batch
+from framewise.sources.storage import read_written, write_table
+from framewise.streaming.changelog import latest_view, log_before, read_log, run_available, write_batch, write_changes
 
 
 def deliveries(scores: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def scores_stream_hourly_volume(spark: SparkSession, stream: DataFrame, out_dir:
         due = due.where(end <= _moment(until)).distinct()
         span = due.agg(F.min(F.unix_micros("window_start")), F.max(F.unix_micros("window_start"))).first()
         near = log.where(F.col("window_start").between(*map(_moment, span)))  # the scan skips files of other hours
-        write_batch(hourly_volume(near.join(due, "window_start", "left_semi"), first_of(read_log(spark, starts)), max_delay), hours, batch_id)
+        write_changes(hourly_volume(near.join(due, "window_start", "left_semi"), first_of(read_log(spark, starts)), max_delay), hours, batch_id, ["window_start"])
 
     run_available(stream, posixpath.join(out_dir, "checkpoint"), sink, output_mode="append")
     log = read_log(spark, delivered)
@@ -96,7 +98,7 @@ def live_match_scoreline(spark: SparkSession, stream: DataFrame, matches: DataFr
     scoreline of a match counts its frames as last logged; names come from the current match table.
     """
     log = posixpath.join(out_dir, "frames")
-    run_available(frame_state(stream), posixpath.join(out_dir, "checkpoint"), lambda df, b: write_batch(df, log, b))
+    run_available(frame_state(stream), posixpath.join(out_dir, "checkpoint"), lambda df, b: write_changes(df, log, b, ["match_id", "frame"]))
     complete = F.col("most") != F.col("least")
     lines = latest_view(spark, log, ["match_id", "frame"]).groupBy("match_id").agg(
         count_when(complete).alias("frames_complete"), count_when(complete & (F.col("points1") > F.col("points2"))).alias("frames_won1"),
@@ -113,8 +115,8 @@ def live_century_counts(spark: SparkSession, stream: DataFrame, matches: DataFra
     """Keep professional century counts per player up to date while scores stream in.
 
     Only cells holding a break of ``threshold`` or more enter the dedup state
-    (a small share of the feed); they are joined to the static professional
-    matches, named through the register and counted.  After each batch the
+    (a small share of the feed); they are joined to the current professional
+    matches, which each run works out once, named through the register and counted.  After each batch the
     whole leaderboard (one row per player) is written as that batch's version.
     """
     cells = (stream.where(F.col("breaks_50plus_str").isNotNull() & (F.col("match_id") != UNATTRIBUTED_MATCH))
@@ -122,8 +124,10 @@ def live_century_counts(spark: SparkSession, stream: DataFrame, matches: DataFra
              .where(F.exists(parse_breaks("breaks_50plus_str"), lambda v: v >= threshold))
              .select(*SCORE_ROW_KEY).dropDuplicates(SCORE_ROW_KEY))
     pro = tournaments.where(is_pro("status")).select(F.col("id").alias("tournament_id"))
-    m = current_matches(matches).join(pro, "tournament_id").select(
-        "match_id", clean("player1_name").alias("_p1"), clean("player2_name").alias("_p2"))
+    sides = posixpath.join(out_dir, "matches", uuid.uuid4().hex)
+    write_table(current_matches(matches).join(pro, "tournament_id").select(
+        "match_id", clean("player1_name").alias("_p1"), clean("player2_name").alias("_p2")), sides)
+    m = read_written(spark, sides)
     names = player_register_names(players)
     breaks = (cells.join(m, "match_id")
               .select(F.when(F.col("player") == 1, F.col("_p1")).otherwise(F.col("_p2")).alias("_name"),

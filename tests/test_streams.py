@@ -15,10 +15,10 @@ from framewise import jobs
 from framewise.functions.numeric import utc_day
 from framewise.functions.text import parse_breaks
 from framewise.plans import base, breaks
-from framewise.sources import incremental
+from framewise.sources import incremental, storage
 from framewise.sources.readers import read_stream, read_table
 from framewise.sources.schemas import MATCH_FIELDS, SCHEMAS, SCORE_ROW_KEY
-from framewise.streaming import matches as sm, scores as ss
+from framewise.streaming import changelog, matches as sm, scores as ss
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -75,6 +75,25 @@ def test_matches_stream_upsert_equals_batch_across_restart(spark, small, scratch
     assert_same_rows(spark_rows(result, MATCH_FIELDS), spark_rows(expected, MATCH_FIELDS), label="upsert")
 
 
+def test_change_log_is_read_from_its_latest_snapshot(spark, scratch):
+    root = posixpath.join(scratch, "log")
+    table = lambda **kw: sorted(map(tuple, changelog.latest_view(spark, root, ["k"], **kw).collect()))
+    want, steps = {}, []
+    for batch in range(8):
+        new = {k: batch for k in range(10) if k % (batch + 1) == 0}
+        changelog.write_changes(spark.createDataFrame(list(new.items()), "k int, v int"), root, batch, ["k"], every=3)
+        want |= new
+        steps.append(sorted(want.items()))
+        assert table() == steps[-1]
+    assert [table(before=b) for b in range(1, 9)] == steps
+    assert sorted(storage.finished_folders(spark, f"{root}_snapshots")) == ["2", "5"]
+    # What the snapshot holds is not read from the log again, and a batch that is replayed replaces its snapshot.
+    changelog.write_batch(spark.createDataFrame([(99, 0)], "k int, v int"), root, 4)
+    assert table() == steps[-1]
+    changelog.write_changes(spark.createDataFrame([(0, 5), (6, 5)], "k int, v int"), root, 5, ["k"], every=3)
+    assert (99, 0) in table()
+
+
 def test_live_century_counts_equal_batch_leaderboard(spark, small, scratch):
     paths = _split_feed(spark, small, "scores", 2, posixpath.join(scratch, "pieces"))
     feed, add = _stream_dir(spark, paths, "scores", scratch)
