@@ -15,7 +15,7 @@ from framewise.plans import base, breaks as bk, extracts as ex, form as fm, grap
 from framewise.plans import names as nm, quality as qa, ratings as rt, schedule as sc, scorelines as sl, versions as vs
 from framewise.sources import database as db, extracts as tx, incremental as inc, loaders as ld
 from framewise.sources.readers import read_stream, read_table, table_path
-from framewise.sources.storage import read_written, run_folder, write_table
+from framewise.sources.storage import path_exists, read_written, run_folder, write_table
 from framewise.streaming import matches as sm, scores as ss
 
 
@@ -242,6 +242,18 @@ def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.approx_distinct_opponents(participant_rows(spark, data_dir))
 
 
+def opponents_in_any_period(spark: SparkSession, data_dir: str, first_year: int | None = None, last_year: int | None = None,
+                            folder: str | None = None) -> DataFrame:
+    """Different opponents per player over any span of seasons.
+
+    Every season is summed up once and stored in ``folder``; a later call that names the same folder reads no matches.
+    """
+    path = folder or run_folder(spark, "opponents_in_any_period")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_table(pl.opponent_sketches(participant_rows(spark, data_dir)), path)
+    return pl.opponents_in_period(read_written(spark, path), first_year, last_year)
+
+
 def approx_players_per_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.approx_players_per_edition(participant_rows(spark, data_dir))
 
@@ -323,6 +335,10 @@ def beat_chain_distance(spark: SparkSession, data_dir: str, source: str | None =
     return gr.beat_chain_distance(base.participant_rows(mr), base.title_holders(mr), source)
 
 
+def beat_circles(spark: SparkSession, data_dir: str, min_meetings: int = 2) -> DataFrame:
+    return gr.beat_circles(participant_rows(spark, data_dir), min_meetings)
+
+
 # Data quality.
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framewise.operators.skew import join_spread
 from framewise.sources.storage import checkpoint_root
 
 
@@ -95,7 +96,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
         # node, so no centre is also a leaf and no leaf has two centres.
         leaves = e2.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
         shared_leaf = leaves.where(F.col("c") > 1).select("v")
-        centre_is_leaf = e2.join(leaves.select(F.col("v").alias("u")), "u", "left_semi").select(F.col("u").alias("v"))
+        centre_is_leaf = e2.select(F.col("u").alias("v")).distinct().join(leaves, "v", "left_semi")
         unstable = shared_leaf.unionByName(centre_is_leaf).limit(1).count()
         e = e2
         if unstable == 0:
@@ -107,25 +108,23 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
     return out
 
 
-def _both_ways(e: DataFrame) -> DataFrame:
-    return e.select(F.col("u").alias("x"), F.col("v").alias("y")).union(e.select(F.col("v").alias("x"), F.col("u").alias("y")))
-
-
 def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of x to the smallest node of x's closed neighbourhood."""
-    nb = _both_ways(e)
-    m = nb.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-    out = nb.where(F.col("y") > F.col("x")).join(m, "x").select(F.col("y").alias("p"), F.col("m").alias("q"))
-    return out.select(F.least("p", "q").alias("u"), F.greatest("p", "q").alias("v")).where(F.col("u") != F.col("v")).distinct()
+    """Connect every larger neighbour of a node to the smallest node of its closed neighbourhood.
+
+    ``u`` is the smaller end of every edge, so the larger neighbours of a node are the ``v`` of its own edges.
+    """
+    ends = e.select(F.inline(F.array(F.struct(F.col("u"), F.col("u").alias("near"), F.lit(1).alias("own")),
+                                     F.struct(F.col("v").alias("u"), F.col("u").alias("near"), F.lit(0).alias("own")))))
+    smallest = ends.groupBy("u").agg(F.min("near").alias("m"), F.sum("own").alias("n")).where(F.col("n") > 0)
+    return join_spread(e, smallest, "u", e.count()).select(F.col("m").alias("u"), "v").distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    """Connect x and its smaller neighbours to the smallest of them."""
-    nb = _both_ways(e).where(F.col("y") < F.col("x"))
-    m = nb.groupBy("x").agg(F.min("y").alias("m"))
-    members = nb.select("x", F.col("y").alias("z")).union(nb.select("x", F.col("x").alias("z")))
-    out = members.join(m, "x").select(F.least("z", "m").alias("u"), F.greatest("z", "m").alias("v"))
-    return out.where(F.col("u") != F.col("v")).distinct()
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    e = _cut(e)
+    smallest = e.groupBy("v").agg(F.min("u").alias("m"), F.count(F.lit(1)).alias("n"))
+    others = join_spread(e, smallest.where(F.col("n") > 1), "v", e.count()).where(F.col("u") != F.col("m"))
+    return smallest.select(F.col("m").alias("u"), "v").union(others.select("m", "u")).distinct()
 
 
 def shortest_hops(edges: DataFrame, source: str, src: str = "src", dst: str = "dst",

@@ -44,3 +44,33 @@ def beat_chain_distance(pr: DataFrame, holders: DataFrame, source: str | None =
     edges = pr.where(F.col("result") == "W").select(F.col("player").alias("src"), F.col("opponent").alias("dst"))
     hops = shortest_hops(edges, source)
     return hops.select(F.col("node").alias("player"), "distance", "via")
+
+
+def beat_circles(pr: DataFrame, min_meetings: int = 2) -> DataFrame:
+    """Circles of three players who each have the better record against the next: no ranking can do all three justice.
+
+    One row per circle: ``player`` leads ``second``, who leads ``third``, who leads ``player``, and ``player`` is the first
+    of the three by name. ``meetings`` counts the decided matches among them. A player leads another with more wins than
+    losses in at least ``min_meetings`` decided matches.
+
+    Every circle is found at the one of its players who has the fewest such records, by name if equal. The opponents that
+    are joined there have at least as many, so even a player who met everyone has few pairs to look at.
+    """
+    won = F.col("result") == "W"
+    met = pr.where(F.col("result").isin("W", "L") & (F.col("player") != F.col("opponent"))).groupBy("player", "opponent").agg(
+        count_when(won).alias("wins"), F.count(F.lit(1)).alias("met"))
+    leads = met.where((2 * F.col("wins") > F.col("met")) & (F.col("met") >= min_meetings)).select(
+        F.col("player").alias("a"), F.col("opponent").alias("b"), "met")
+    degree = leads.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("d"))
+    place = lambda end: degree.select(F.col("node").alias(end), F.struct("d", "node").alias(f"{end}_place"))
+    placed = leads.join(place("a"), "a").join(place("b"), "b")
+
+    # The lowest player of a circle leads one higher player and trails the other, who must be led by the first.
+    ahead = placed.where("a_place < b_place").select(F.col("a").alias("x"), F.col("b").alias("y"), F.col("met").alias("met_xy"))
+    behind = placed.where("b_place < a_place").select(F.col("b").alias("x"), F.col("a").alias("z"), F.col("met").alias("met_zx"))
+    closing = leads.select(F.col("a").alias("y"), F.col("b").alias("z"), F.col("met").alias("met_yz"))
+    circles = ahead.join(behind, "x").join(closing, ["y", "z"])
+    first = F.least("x", "y", "z")
+    from_first = lambda one, two, three: F.when(first == F.col("x"), F.col(one)).when(first == F.col("y"), F.col(two)).otherwise(F.col(three))
+    return circles.select(first.alias("player"), from_first("y", "z", "x").alias("second"), from_first("z", "x", "y").alias("third"),
+                          (F.col("met_xy") + F.col("met_yz") + F.col("met_zx")).alias("meetings"))

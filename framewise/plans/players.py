@@ -13,6 +13,8 @@ from framewise.operators.windows import running_max
 from framewise.plans.base import player_register_names
 from framewise.plans.base import title_rows as base_title_rows
 
+SKETCH_BITS = 12  # 2**12 registers, a standard error of about 1.6 %
+
 
 def head_to_head_records(pr: DataFrame) -> DataFrame:
     """Full record of every ordered pair of players who met, all statuses."""
@@ -224,6 +226,28 @@ def approx_distinct_opponents(pr: DataFrame, rsd: float = 0.015) -> DataFrame:
                                     F.count(F.lit(1)).alias("matches"))
 
 
+def opponent_sketches(pr: DataFrame) -> DataFrame:
+    """``player, year, matches, opponents``: each season's opponents as a sketch that can be merged with other seasons'."""
+    return pr.where("year is not null").groupBy("player", "year").agg(
+        F.count(F.lit(1)).alias("matches"), F.hll_sketch_agg("opponent", F.lit(SKETCH_BITS)).alias("opponents"))
+
+
+def opponents_in_period(sketches: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Per player, an estimate of the different opponents faced from ``first_year`` to ``last_year``, both included.
+
+    Reads only the stored sketches of those seasons, so any period costs a few rows a player however many matches were
+    played. Without a limit the period is open at that end. Players without a match in the period have no row.
+    """
+    within = F.lit(True)
+    if first_year is not None:
+        within &= F.col("year") >= first_year
+    if last_year is not None:
+        within &= F.col("year") <= last_year
+    return sketches.where(within).groupBy("player").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.sum("matches").alias("matches"),
+        F.hll_sketch_estimate(F.hll_union_agg("opponents")).alias("distinct_opponents"))
+
+
 def approx_players_per_edition(pr: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct players per edition, with the exact number of matches (each has one row for side 1)."""
     return pr.groupBy("tournament_name", "year").agg(

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from framewise import jobs
 from framewise.operators.graph import connected_components, pagerank, shortest_hops
+from framewise.operators.skew import join_spread
+from framewise.plans.graphs import beat_circles
 
 
 @pytest.fixture(scope="module")
@@ -156,3 +158,71 @@ def test_graph_rounds_that_run_out_raise(spark):
                    lambda: pagerank(chain, max_rounds=1, rounds_per_job=1)):
         with pytest.raises(RuntimeError):
             search()
+
+
+def test_components_with_a_hub_and_random_links(spark):
+    rng = np.random.default_rng(3)
+    pairs = [(5000, int(x)) for x in rng.integers(0, 5000, 3000)] + [(int(a), int(b)) for a, b in rng.integers(6000, 9000, (1400, 2))]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    near = defaultdict(set)
+    for a, b in pairs:
+        near[a].add(b)
+        near[b].add(a)
+    want = {}
+    for node in sorted(near):
+        queue = deque([] if node in want else [node])
+        while queue:
+            x = queue.popleft()
+            if x not in want:
+                want[x] = node
+                queue.extend(near[x])
+    assert got == want
+
+
+def test_join_of_hot_and_rare_keys(spark):
+    rows = spark.createDataFrame([(0, i) for i in range(3000)] + [(k, -k) for k in range(1, 1500)] + [(None, 1)], "k long, v long")
+    keys = spark.createDataFrame([(0, 3000, "hot")] + [(k, 1, "rare") for k in range(1, 1000)], "k long, n long, kind string")
+    got = join_spread(rows, keys, "k", 4500)
+    assert got.columns == ["k", "v", "kind"]
+    assert sorted(map(tuple, got.collect())) == [(0, i, "hot") for i in range(3000)] + [(k, -k, "rare") for k in range(1, 1000)]
+
+
+def _circles(results, min_meetings):
+    wins, met = defaultdict(int), defaultdict(int)
+    for player, opponent, result in results:
+        if result in ("W", "L") and player != opponent:
+            met[player, opponent] += 1
+            wins[player, opponent] += result == "W"
+    leads = defaultdict(set)
+    for (a, b), n in met.items():
+        if n >= min_meetings and 2 * wins[a, b] > n:
+            leads[a].add(b)
+    return sorted((a, b, c, met[a, b] + met[b, c] + met[c, a]) for a in list(leads) for b in leads[a] for c in leads[b]
+                  if a in leads[c] and a < min(b, c))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_beat_circles_match_every_triple(spark, data_root, folder):
+    results = jobs.participant_rows(spark, os.path.join(data_root, folder)).select("player", "opponent", "result")
+    for least in (1, 2):
+        want = _circles(map(tuple, results.collect()), least)
+        assert sorted(map(tuple, beat_circles(results, least).collect())) == want
+        assert want or least > 1
+
+
+def test_opponents_of_any_period_from_stored_seasons(spark, sample, scratch):
+    stored = os.path.join(scratch, "seasons")
+    rows = jobs.participant_rows(spark, sample).where("year is not null").select("player", "opponent", "year").collect()
+    jobs.opponents_in_any_period(spark, sample, folder=stored)
+    for first, last in ((None, None), (2000, 2009), (2015, None), (1900, 1901)):
+        want = defaultdict(list)
+        for r in rows:
+            if (first or 0) <= r["year"] <= (last or 9999):
+                want[r["player"]].append(r)
+        # The stored seasons are all that a later call reads: it is given no feed.
+        got = jobs.opponents_in_any_period(spark, os.path.join(scratch, "no feed"), first, last, folder=stored).collect()
+        assert {r["player"]: (r["matches"], r["first_year"], r["last_year"]) for r in got} == {
+            p: (len(m), min(x["year"] for x in m), max(x["year"] for x in m)) for p, m in want.items()}
+        for r in got:
+            exact = len({m["opponent"] for m in want[r["player"]]})
+            assert abs(r["distinct_opponents"] - exact) <= max(1, 0.05 * exact)
