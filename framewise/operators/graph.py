@@ -91,16 +91,13 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
     e = und.where(F.col("u") != F.col("v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     e = _cut(e)
     for _ in range(max_rounds):
-        e2 = _cut(_small_star(_large_star(e)))
+        near = _cut(_surroundings(e))
         # A star forest is stable under both steps: every edge hangs a node off its component's smallest
         # node, so no centre is also a leaf and no leaf has two centres.
-        leaves = e2.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        shared_leaf = leaves.where(F.col("c") > 1).select("v")
-        centre_is_leaf = e2.select(F.col("u").alias("v")).distinct().join(leaves, "v", "left_semi")
-        unstable = shared_leaf.unionByName(centre_is_leaf).limit(1).count()
-        e = e2
-        if unstable == 0:
+        if near.where("smallest < largest or (smallest < u and n > 0)").isEmpty():
             break
+        e = _cut(_large_star(e, near))
+        e = _cut(_small_star(e))
     else:
         raise RuntimeError(f"components are not settled after {max_rounds} rounds")
     labels = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
@@ -108,20 +105,24 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
     return out
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the smallest node of its closed neighbourhood.
+def _surroundings(e: DataFrame) -> DataFrame:
+    """Every node ``u`` with its ``smallest`` and ``largest`` smaller neighbour, and its number ``n`` of larger ones.
 
-    ``u`` is the smaller end of every edge, so the larger neighbours of a node are the ``v`` of its own edges.
+    ``u`` is the smaller end of every edge. A node without smaller neighbours has itself as ``smallest``.
     """
-    ends = e.select(F.inline(F.array(F.struct(F.col("u"), F.col("u").alias("near"), F.lit(1).alias("own")),
-                                     F.struct(F.col("v").alias("u"), F.col("u").alias("near"), F.lit(0).alias("own")))))
-    smallest = ends.groupBy("u").agg(F.min("near").alias("m"), F.sum("own").alias("n")).where(F.col("n") > 0)
-    return join_spread(e, smallest, "u", e.count()).select(F.col("m").alias("u"), "v").distinct()
+    ends = e.select(F.inline(F.array(F.struct(F.col("v").alias("u"), F.col("u").alias("smaller")),
+                                     F.struct("u", F.lit(None).cast(e.schema["u"].dataType).alias("smaller")))))
+    return ends.groupBy("u").agg(F.coalesce(F.min("smaller"), F.col("u")).alias("smallest"), F.max("smaller").alias("largest"),
+                                 F.sum(F.col("smaller").isNull().cast("long")).alias("n"))
+
+
+def _large_star(e: DataFrame, near: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node of its closed neighbourhood."""
+    return join_spread(e, near.where("n > 0").select("u", "smallest", "n"), "u", e.count()).select(F.col("smallest").alias("u"), "v")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    e = _cut(e)
     smallest = e.groupBy("v").agg(F.min("u").alias("m"), F.count(F.lit(1)).alias("n"))
     others = join_spread(e, smallest.where(F.col("n") > 1), "v", e.count()).where(F.col("u") != F.col("m"))
     return smallest.select(F.col("m").alias("u"), "v").union(others.select("m", "u")).distinct()
