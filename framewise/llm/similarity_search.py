@@ -1,8 +1,9 @@
 """Exact search for the vectors with the largest inner products, by two cover trees.
 
-Vectors are dealt into blocks. A task takes a block of queries and a block of candidates, builds a cover tree over each,
-and descends both together. The covering radii of two nodes bound every score between their vectors; a pair of nodes
-is left out when that bound is below the worst k-th score that the queries of its node have so far.
+Vectors are dealt into blocks, one a task. A task builds a cover tree over its block and one over each batch of queries, and
+descends both together. The covering radii of two nodes bound every score between their vectors; a pair of nodes is left out
+when that bound is below the worst k-th score that the queries of its node have so far. Leaves are large, so that most scores
+come from products of whole matrices.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_QUERIES, _CANDIDATES = 1024, 16_384  # vectors in a block
-_LEAF, _CHILDREN = 128, 24
+_CANDIDATES, _MOST_CANDIDATES, _BLOCKS = 8192, 131_072, 128  # vectors in a block; blocks grow once there are so many
+_LEAF, _CHILDREN = 1024, 24
 _SCORE = pa.decimal128(38, 0)
 
 
@@ -67,9 +68,11 @@ def best_scores(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray,
     if largest[0] * largest[1] * max(queries.shape[1], 1) >= 2.0**53:
         return _best_of_large(queries, query_ids, points, ids, k)
     q, p = queries.astype(float), points.astype(float)
-    none = np.iinfo(np.int64).min
-    found, scores = np.full((len(q), k), -1, np.int64), np.full((len(q), k), none, np.int64)
-    query_tree, tree = cover_tree(queries.astype(float), 32), cover_tree(points.astype(float))
+    query_tree, tree = cover_tree(q, _LEAF // 2), cover_tree(p)
+    # No sum of products exceeds the product of the lengths, so single precision is exact below 2^24.
+    if np.sqrt((q * q).sum(axis=1).max(initial=0) * (p * p).sum(axis=1).max(initial=0)) < 2.0**24 - 1:
+        q, p = q.astype(np.float32), p.astype(np.float32)
+    found, scores = np.full((len(q), k), -1, np.int64), np.full((len(q), k), -np.inf)
 
     def bound(a: Node, b: Node) -> float:
         most = float(a.centre @ b.centre) + a.radius * b.norm + b.radius * a.norm + a.radius * b.radius
@@ -78,17 +81,14 @@ def best_scores(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray,
     stack = [(bound(query_tree, tree), query_tree, tree)]
     while stack:
         most, a, b = stack.pop()
-        if most < scores[a.rows, -1].min():
+        if most < scores[a.rows, -1].min(initial=np.inf):
             continue
         if not a.children and not b.children:
-            values = (q[a.rows] @ p[b.rows].T).astype(np.int64)
-            values[query_ids[a.rows][:, None] == ids[b.rows]] = none
-            better = values.max(axis=1) >= scores[a.rows, -1]
-            rows, values = a.rows[better], values[better]
-            all_scores = np.concatenate([scores[rows], values], axis=1)
-            all_ids = np.concatenate([found[rows], np.where(values == none, -1, ids[b.rows])], axis=1)
-            order = np.lexsort((all_ids, -all_scores.clip(none + 1)), axis=-1)[:, :k]
-            scores[rows], found[rows] = np.take_along_axis(all_scores, order, 1), np.take_along_axis(all_ids, order, 1)
+            values, others = q[a.rows] @ p[b.rows].T, ids[b.rows]
+            own = np.isin(query_ids[a.rows], others)
+            values[own] = np.where(query_ids[a.rows][own][:, None] == others, -np.inf, values[own])
+            better = values.max(axis=1, initial=-np.inf) >= scores[a.rows, -1]
+            _keep_best(scores, found, a.rows[better], values[better], others)
             continue
         split_query = a.children and (not b.children or a.radius > b.radius)
         pairs = [(bound(c, b), c, b) for c in a.children] if split_query else [(bound(a, c), a, c) for c in b.children]
@@ -96,6 +96,22 @@ def best_scores(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray,
     return found, scores
 
 
+def _keep_best(scores: np.ndarray, found: np.ndarray, rows: np.ndarray, values: np.ndarray, ids: np.ndarray) -> None:
+    """Put those of ``values`` that are among the best of their row into ``scores`` and ``found``."""
+    if not values.size:
+        return
+    k, worst = scores.shape[1], scores[rows, -1:]
+    least = np.partition(values, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
+    row, place = np.nonzero((values >= least) & ((values > worst) | ((values == worst) & (ids < found[rows, -1:]))))
+    row = np.concatenate([np.repeat(np.arange(len(rows)), k), row])
+    all_scores = np.concatenate([scores[rows].ravel(), values[row[len(rows) * k:], place]])
+    all_ids = np.concatenate([found[rows].ravel(), ids[place]])
+    order = np.lexsort((all_ids, -all_scores, row))
+    first = np.searchsorted(row[order], np.arange(len(rows)))
+    best = order[first[:, None] + np.arange(k)]
+    scores[rows], found[rows] = all_scores[best], all_ids[best]
+
+
 def _best_of_large(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The same for components so large that only whole numbers of any size are exact; these are few, and all are compared."""
     found, scores = np.full((len(queries), k), -1, np.int64), np.full((len(queries), k), None, object)
@@ -111,19 +127,30 @@ def _held(score: int) -> int:
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    def unpack(members: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-        ids = members.values.field("id").to_numpy()
-        return ids, members.values.field("vector").flatten().to_numpy().reshape(len(ids), -1)
+    """The best of a block for each query; the block's own vectors come first."""
+    def unpack(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return rows.column("id").to_numpy(), rows.column("vector").flatten().to_numpy().reshape(rows.num_rows, -1)
 
+    members = []
     for batch in batches:
-        for i in range(batch.num_rows):
-            (query_ids, queries), (ids, points) = unpack(batch.column(0)[i]), unpack(batch.column(1)[i])
-            found, scores = best_scores(queries, query_ids, points, ids, k)
-            flat = scores.ravel()
-            there = np.array([v is not None for v in flat]) if flat.dtype == object else flat > np.iinfo(np.int64).min
-            flat = pa.array([_held(v) for v in flat[there]], _SCORE) if flat.dtype == object else pa.array(flat[there]).cast(_SCORE)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, k)[there]), pa.array(found.ravel()[there]), flat],
-                                             ["query_id", "vec_id", "score"])
+        own = batch.num_rows - batch.column("asks").true_count
+        if own:
+            members.append(unpack(batch.slice(0, own)))
+        if own == batch.num_rows or not members:
+            continue
+        if len(members) > 1:
+            members = [tuple(np.concatenate(part) for part in zip(*members))]
+        (ids, points), (query_ids, queries) = members[0], unpack(batch.slice(own))
+        found, scores = best_scores(queries, query_ids, points, ids, k)
+        flat = scores.ravel()
+        if flat.dtype == object:
+            there = np.array([v is not None for v in flat])
+            flat = pa.array([_held(v) for v in flat[there]], _SCORE)
+        else:
+            there = flat > -np.inf
+            flat = pa.array(flat[there].astype(np.int64)).cast(_SCORE)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, k)[there]), pa.array(found.ravel()[there]), flat],
+                                         ["query_id", "vec_id", "score"])
 
 
 def quantised(vectors: DataFrame, scale: int = 256, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -148,15 +175,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     asked = queries.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     width = max(size[1] or 0, asked[1] or 0, 1)
 
-    def packed(rows: DataFrame, blocks: int, name: str) -> DataFrame:
-        full = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), width - F.size("vector")))
-        return rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy("block").agg(
-            F.collect_list(F.struct("id", full.alias("vector"))).alias(name))
-
-    blocks = -(-size[0] // _CANDIDATES) or 1
-    # Every block of the query set meets every block of candidates in a task of its own.
-    asking = packed(queries, -(-asked[0] // _QUERIES) or 1, "queries").select("queries", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    pairs = asking.join(packed(vectors, blocks, "candidates"), "block").select("queries", "candidates")
-    found = pairs.mapInArrow(lambda b: _search(b, k), "query_id long, vec_id long, score decimal(38,0)")
+    full = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), width - F.size("vector"))).alias("vector")
+    blocks = -(-size[0] // min(max(size[0] // _BLOCKS, _CANDIDATES), _MOST_CANDIDATES)) or 1
+    members = vectors.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "id", full)
+    asking = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"), "id", full)
+    # Every block has a task of its own, however few bytes it holds: the work is in comparing them.
+    dealt = members.unionByName(asking).repartitionById(blocks, F.col("block")).sortWithinPartitions("asks")
+    found = dealt.mapInArrow(lambda b: _search(b, k), "query_id long, vec_id long, score decimal(38,0)")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").try_cast("long").alias("score"))

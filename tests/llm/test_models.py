@@ -90,6 +90,14 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert similarity_search.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_search_has_a_task_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(similarity_search, "_CANDIDATES", 10)
+    vectors = spark.range(1, 201).selectExpr("id", "array(id, -id) as vector")
+    found = similarity_search.top_k(vectors, vectors.where("id = 50"), 3)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(50, 1, 200, 20000), (50, 2, 199, 19900), (50, 3, 198, 19800)]
+
+
 def test_hashes_do_not_depend_on_the_block():
     texts = pa.array(["alpha beta", None, "beta", "", "gamma alpha"])
     whole = [b.hashes(*b.words()[:2]).tolist() for b in blocks(texts)]
