@@ -2,44 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_GROUP = 3  # letters
-
-
-def letter_groups(name: Column) -> Column:
-    """The distinct runs of three letters of a name, its ends marked."""
-    marked = F.concat(F.lit("^"), name, F.lit("$"))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - _GROUP + 1, F.lit(1))), lambda i: F.substring(marked, i, _GROUP)))
+_BLOCKS = 16
 
 
 def nearest_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """``name_key, suggestion_key, distance, candidates``: the nearest ``known`` name of each ``unknown`` one, by edits.
 
-    Both inputs have ``name_key``. Names that share most letter groups are compared first, which bounds the distance. An edit changes at
-    most three groups, so a nearer name must share all but three groups for each edit within the bound; only names that do are
-    compared. Where the bound is too wide for that to tell, names of every length within it are.
+    Both inputs have ``name_key``; the ``known`` ones must fit in memory, as a register of players does. They are dealt into blocks, and each unknown name meets every block where it is and
+    keeps the nearest of the block. So the work is shared out evenly, whatever letters the names have in common, and what is
+    shuffled does not depend on how many names are compared.
     """
-    unknown = unknown.select("name_key", F.length("name_key").alias("length"), letter_groups(F.col("name_key")).alias("groups"))
-    known = known.select(F.col("name_key").alias("known_key"), F.length("name_key").alias("known_length"), letter_groups(F.col("name_key")).alias("known_groups"))
-    distance = F.levenshtein("name_key", "known_key")
-    shared = unknown.select("name_key", F.explode("groups").alias("group")).join(known.select("known_key", F.explode("known_groups").alias("group")), "group")
-    shared = shared.groupBy("name_key", "known_key").agg(F.count(F.lit(1)).alias("common"))
-    likely = shared.groupBy("name_key").agg(F.max_by("known_key", F.struct("common", "known_key")).alias("known_key"))
-    longest = F.greatest(F.length("name_key"), F.lit(1))
-    bound = unknown.join(likely, "name_key", "left").select("name_key", "length", F.size("groups").alias("groups"), F.coalesce(distance, longest).alias("bound"),
-                                                            F.col("known_key").isNotNull().alias("compared"))
-    tells = F.col("compared") & (F.col("groups") > _GROUP * F.col("bound"))
-    close = shared.join(bound.where(tells), "name_key").where(F.col("common") >= F.col("groups") - _GROUP * F.col("bound")).select("name_key", "known_key")
-    # Without a common group the distance is not bounded by a name seen, and every length may be the nearest.
-    lengths = known.agg(F.min("known_length").alias("least"), F.max("known_length").alias("most"))
-    far = bound.where(~tells).join(F.broadcast(lengths)).where("least is not null")
-    low = F.when(F.col("compared"), F.greatest(F.col("length") - F.col("bound"), F.col("least"))).otherwise(F.col("least"))
-    high = F.when(F.col("compared"), F.least(F.col("length") + F.col("bound"), F.col("most"))).otherwise(F.col("most"))
-    far = far.where(low <= high).select("name_key", F.explode(F.sequence(low, high)).alias("known_length")).join(known, "known_length").select("name_key", "known_key")
-    compared = close.unionByName(far).select("name_key", "known_key", distance.alias("distance"))
-    at_distance = compared.groupBy("name_key", "distance").agg(F.count(F.lit(1)).alias("candidates"), F.min("known_key").alias("suggestion_key"))
+    blocks = known.groupBy(F.pmod(F.xxhash64("name_key"), F.lit(_BLOCKS)).alias("block")).agg(F.collect_list("name_key").alias("names")).select("names")
+    # The names are few bytes but much work, so the number of tasks must not follow from their size.
+    tasks = int(unknown.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = F.transform("names", lambda known_key: F.struct(F.levenshtein("name_key", known_key).alias("distance"), known_key.alias("suggestion_key")))
+    compared = unknown.select("name_key").repartition(tasks).join(F.broadcast(blocks)).select("name_key", near.alias("near"))
+    nearest = compared.select("name_key", "near", F.array_min("near").alias("best")).select(
+        "name_key", "best.*", F.size(F.filter("near", lambda n: n["distance"] == F.col("best.distance"))).alias("candidates"))
+    at_distance = nearest.groupBy("name_key", "distance").agg(F.sum("candidates").alias("candidates"), F.min("suggestion_key").alias("suggestion_key"))
     return at_distance.groupBy("name_key").agg(F.min(F.struct("distance", "candidates", "suggestion_key")).alias("best")).select(
         "name_key", "best.suggestion_key", "best.distance", "best.candidates")
 

@@ -122,3 +122,12 @@ def test_suggestions_for_the_feed(spark, data_root, sample):
     for name, key, distance, candidates in nearest(some, shown):
         r = got[name]
         assert (r["suggestion"].lower(), r["distance"], r["candidates"], r["matches"]) == (key, distance, candidates, matches[name])
+def test_names_are_compared_where_they_are(spark):
+    """Names with common letters are no pairs in a shuffle, and few names are still spread over all tasks."""
+    rows = spark.range(50).selectExpr("concat('anna ', id) as name_key")
+    found = names.nearest_names(rows, rows.where("name_key like '%7'"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan and "REPARTITION_BY_NUM" in plan
+    assert found.where("distance = 0").count() == 5
+
+
