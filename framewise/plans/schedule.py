@@ -11,6 +11,7 @@ from framewise.plans.base import current_matches
 UNATTRIBUTED_EVENT = 0
 _HOUR = 3_600_000_000  # microseconds
 _SPAN = 30 * 24 * _HOUR
+_SESSIONS = 50_000  # in a task
 
 
 def session_starts(sessions: DataFrame) -> DataFrame:
@@ -31,7 +32,9 @@ def session_clashes(participants: DataFrame, sessions: DataFrame, max_hours: int
     reach = max_hours * _HOUR
     at = F.unix_micros("started_at")
     spans = F.array_distinct(F.array(F.floor((at - reach) / _SPAN), F.floor((at + reach) / _SPAN)))
-    rows = due.select("*", at.alias("at"), F.explode(spans).alias("span"))
+    # Each window sorts a task's rows again, so tasks are kept small whatever the number of sessions.
+    tasks = sessions.count() // _SESSIONS + 1
+    rows = due.select("*", at.alias("at"), F.explode(spans).alias("span")).repartition(tasks, "player", "span")
 
     own = Window.partitionBy("player", "span")
     near = F.count(F.lit(1)).over(own.orderBy("at").rangeBetween(-reach, reach))

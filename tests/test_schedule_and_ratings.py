@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import re
 
 import pytest
 
@@ -54,6 +55,16 @@ def test_clashes_at_borders_and_ties(spark):
     assert got == sorted(clashes(calendar, 3)) and len(got) == 10
 
 
+def test_tasks_of_session_clashes_hold_few_sessions(spark, monkeypatch):
+    monkeypatch.setattr(schedule, "_SESSIONS", 10)
+    start = dt.datetime(2020, 1, 1)
+    sessions = spark.createDataFrame([(m, 1, start + dt.timedelta(hours=2 * m), 1) for m in range(95)], "match_id long, session int, started_at timestamp, table_no int")
+    players = spark.createDataFrame([("A", m) for m in range(95)], "player string, match_id long")
+    got = schedule.session_clashes(players, sessions)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(player#\w+, span#\w+, (\d+)\)", plan) == ["10"] and got.count() == 95
+
+
 def test_busy_spells(spark, data_root):
     folder, week = f"{data_root}/sf0.001", dt.timedelta(days=7)
     want = []
@@ -111,6 +122,15 @@ def test_nearest_names_equal_comparing_all(spark):
     assert names.nearest_names(rows(unknown), rows([])).count() == 0
 
 
+def test_names_are_compared_where_they_are(spark):
+    """Names with common letters are no pairs in a shuffle, and few names are still spread over all tasks."""
+    rows = spark.range(50).selectExpr("concat('anna ', id) as name_key")
+    found = names.nearest_names(rows, rows.where("name_key like '%7'"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan and "REPARTITION_BY_NUM" in plan
+    assert found.where("distance = 0").count() == 5
+
+
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 def test_suggestions_for_the_feed(spark, data_root, sample):
     folder = f"{data_root}/{sample}"
@@ -122,12 +142,3 @@ def test_suggestions_for_the_feed(spark, data_root, sample):
     for name, key, distance, candidates in nearest(some, shown):
         r = got[name]
         assert (r["suggestion"].lower(), r["distance"], r["candidates"], r["matches"]) == (key, distance, candidates, matches[name])
-def test_names_are_compared_where_they_are(spark):
-    """Names with common letters are no pairs in a shuffle, and few names are still spread over all tasks."""
-    rows = spark.range(50).selectExpr("concat('anna ', id) as name_key")
-    found = names.nearest_names(rows, rows.where("name_key like '%7'"))
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan and "REPARTITION_BY_NUM" in plan
-    assert found.where("distance = 0").count() == 5
-
-
