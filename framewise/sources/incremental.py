@@ -23,6 +23,8 @@ from framewise.sources.schemas import MATCH_FIELDS, SCORE_ROW_KEY
 from framewise.sources.storage import path_exists
 
 _PROGRESS = "day date, received long, step int, load string"
+_ROWS = 500_000  # in a task
+_FRAMES = 64  # whose rows stay together
 
 
 def applied(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -43,23 +45,31 @@ def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return rows.join(F.broadcast(current), ["load", "day"], "left_semi").drop("load", "day")
 
 
-def _apply_changed_days(spark: SparkSession, feed: DataFrame, table_dir: str, until, reduce) -> DataFrame:
-    """Write the days of ``feed`` up to ``until`` that have more or fewer rows than when last applied."""
+def _apply_changed_days(spark: SparkSession, feed: DataFrame, table_dir: str, until, together: list[Column], reduce) -> DataFrame:
+    """Write the days of ``feed`` up to ``until`` that have more or fewer rows than when last applied.
+
+    Rows are dealt out once, by day and, within large days, by ``together``. ``reduce`` gets them with that ``part`` of the day;
+    it must group by ``day`` and ``part`` among others, so that nothing is shuffled again before it is written.
+    """
     received = feed.groupBy(utc_day("loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("received"))
     if until is not None:
         received = received.where(F.col("day") <= F.lit(until))
     known = {r["day"]: (r["received"], r["step"]) for r in applied(spark, table_dir).collect()}
     changed = [r for r in received.orderBy("day").collect() if known.get(r["day"], (None,))[0] != r["received"]]
     if changed:
-        days = spark.createDataFrame([(r["day"],) for r in changed], "day date")
-        rows = feed.withColumn("day", utc_day("loaded_at")).join(F.broadcast(days), "day")
+        days = spark.createDataFrame([(r["day"], r["received"] // _ROWS + 1) for r in changed], "day date, parts long")
+        rows = feed.withColumn("day", utc_day("loaded_at")).join(F.broadcast(days), "day").withColumn("part", F.pmod(F.xxhash64(*together), "parts")).drop("parts")
         load = uuid.uuid4().hex
-        reduce(rows).hint("rebalance", "day").write.partitionBy("day").parquet(posixpath.join(table_dir, "loads", f"load={load}"))
+        reduce(rows.repartition(_tasks(sum(r["received"] for r in changed)), "day", "part")).write.partitionBy("day").parquet(posixpath.join(table_dir, "loads", f"load={load}"))
         step = 1 + max((s for _, s in known.values()), default=0)
         spark.createDataFrame([(r["day"], r["received"], step, load) for r in changed], _PROGRESS).coalesce(1).write.mode(
             "append").parquet(posixpath.join(table_dir, "_progress"))
     stored = _stored(spark, table_dir)
-    return reduce(feed.limit(0).withColumn("day", utc_day("loaded_at"))).drop("day") if stored is None else stored
+    return reduce(feed.limit(0).withColumn("day", utc_day("loaded_at")).withColumn("part", F.lit(0))).drop("day") if stored is None else stored
+
+
+def _tasks(rows: int) -> int:
+    return rows // _ROWS + 1
 
 
 def _newest_first() -> list[Column]:
@@ -73,8 +83,8 @@ def merge_match_deliveries(spark: SparkSession, feed: DataFrame, table_dir: str,
     skipped. Each stored day holds its newest row per match.
     """
     rows = feed.where(F.col("match_id") != UNATTRIBUTED_MATCH)
-    newest = lambda r: latest_per_key(r, ["day", "match_id"], _newest_first()).select("day", *MATCH_FIELDS)
-    stored = _apply_changed_days(spark, rows, table_dir, until, newest)
+    newest = lambda r: latest_per_key(r, ["day", "part", "match_id"], _newest_first()).select("day", *MATCH_FIELDS)
+    stored = _apply_changed_days(spark, rows, table_dir, until, [F.col("match_id")], newest)
     return latest_per_key(stored.select(*MATCH_FIELDS), ["match_id"], _newest_first())
 
 
@@ -82,10 +92,13 @@ def append_score_deliveries(spark: SparkSession, feed: DataFrame, table_dir: str
     """Apply all new or grown deliveries (up to ``until``) and return one row per distinct score row.
 
     Each has the earliest delivery time of its copies and the number of copies
-    received. The aggregates are keyed by the full row key, which spreads even
-    the unattributed match 0 evenly.
+    received. Rows are dealt out by match and runs of frames: those of a match, which
+    resemble each other, take little room side by side, and the frames of the
+    unattributed match 0 are spread.
     """
-    once = lambda r: r.groupBy("day", *SCORE_ROW_KEY).agg(F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("copies"))
-    stored = _apply_changed_days(spark, feed, table_dir, until, once)
-    return stored.groupBy(*SCORE_ROW_KEY).agg(
-        F.min("first_loaded_at").alias("first_loaded_at"), F.sum("copies").cast("int").alias("copies"))
+    frames = F.floor(F.col("frame") / _FRAMES)
+    once = lambda r: r.groupBy("day", "part", *SCORE_ROW_KEY).agg(F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("copies")).drop("part")
+    stored = _apply_changed_days(spark, feed, table_dir, until, [F.col("match_id"), frames], once)
+    rows = applied(spark, table_dir).agg(F.sum("received")).first()[0] or 0
+    return stored.withColumn("frames", frames).repartition(_tasks(rows), "match_id", "frames").groupBy("frames", *SCORE_ROW_KEY).agg(
+        F.min("first_loaded_at").alias("first_loaded_at"), F.sum("copies").cast("int").alias("copies")).drop("frames")

@@ -217,6 +217,21 @@ def test_incremental_append_counts_every_copy_once(spark, small, scratch):
     assert_same_rows(spark_rows(result, cols), spark_rows(expected, cols), label="append")
 
 
+@pytest.mark.parametrize("name, load", [("matches", incremental.merge_match_deliveries), ("scores", incremental.append_score_deliveries)])
+def test_rows_are_shuffled_once_before_they_are_stored(spark, small, scratch, monkeypatch, name, load):
+    plans, apply = [], incremental._apply_changed_days
+
+    def spied(*args):
+        def reduce(rows):
+            plans.append(args[-1](rows)._jdf.queryExecution().executedPlan().toString())
+            return args[-1](rows)
+        return apply(*args[:-1], reduce)
+
+    monkeypatch.setattr(incremental, "_apply_changed_days", spied)
+    load(spark, read_table(spark, small, name), posixpath.join(scratch, "table"))
+    assert plans[0].count("- Exchange ") == 1 and "rebalance" not in plans[0].lower()
+
+
 @pytest.mark.parametrize("name, load", [("matches", incremental.merge_match_deliveries), ("scores", incremental.append_score_deliveries)])
 def test_incremental_loads_take_rows_that_arrive_late_for_applied_days(spark, small, scratch, name, load):
     feed = read_table(spark, small, name).where("match_id between 0 and 400")
