@@ -249,8 +249,12 @@ def opponents_in_period(sketches: DataFrame, first_year: int | None = None, last
 
 
 def approx_players_per_edition(pr: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Estimated distinct players per edition, with the exact number of matches (each has one row for side 1)."""
-    return pr.groupBy("tournament_name", "year").agg(
+    """Estimated distinct players per edition, with the exact number of matches (each has one row for side 1).
+
+    Editions are many and small, and a sketch takes more room than an edition's rows. So the rows are dealt out by edition first,
+    and a task holds the sketches of its own editions instead of one for every edition that it reads rows of.
+    """
+    return pr.select("tournament_name", "year", "player", "side").repartition("tournament_name", "year").groupBy("tournament_name", "year").agg(
         F.approx_count_distinct("player", rsd).alias("players"),
         count_when(F.col("side") == 1).alias("matches"))
 

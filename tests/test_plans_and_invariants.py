@@ -60,6 +60,11 @@ def test_top_k_per_group_limits_rows_before_the_shuffle(spark, sample, name):
     assert "WindowGroupLimit" in _plan(df), name
 
 
+def test_sketches_of_editions_are_made_where_their_rows_are(spark, sample):
+    plan = _plan(jobs.approx_players_per_edition(spark, sample))
+    assert plan.index("partial_approx_count_distinct") < plan.index("REPARTITION_BY_COL")
+
+
 def test_break_scan_prunes_columns_and_pushes_filters(spark, sample):
     plan = _plan(jobs.player_breaks(spark, sample))
     scan = [line for line in plan.splitlines() if "scores.parquet" in line][0]
