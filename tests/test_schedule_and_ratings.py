@@ -131,6 +131,19 @@ def test_names_are_compared_where_they_are(spark):
     assert found.where("distance = 0").count() == 5
 
 
+def test_long_names_are_compared_in_full(spark):
+    """Names around and beyond the length of a machine word, on either side."""
+    known = [("ab " * 40)[:n] for n in (1, 31, 32, 33, 63, 64, 65, 100)] + ["é" * 32, "é" * 64, "é" * 70]
+    unknown = [("ba " * 40)[:n] for n in (2, 32, 33, 64, 66, 110)] + ["é" * 31 + "e", "é" * 65 + "e", "é" * 48, "q"]
+    rows = lambda values: spark.createDataFrame([(v,) for v in values], "name_key string")
+    assert sorted(map(tuple, names.nearest_names(rows(unknown), rows(known)).collect())) == sorted(nearest(unknown, known))
+
+
+def test_suggestions_read_the_feed_once_and_make_no_pairs(spark, data_root):
+    plan = jobs.unknown_name_suggestions(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("Scan parquet .*matches.parquet", plan)) == 1 and "NestedLoopJoin" not in plan
+
+
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 def test_suggestions_for_the_feed(spark, data_root, sample):
     folder = f"{data_root}/{sample}"
