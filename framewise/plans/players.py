@@ -251,12 +251,15 @@ def opponents_in_period(sketches: DataFrame, first_year: int | None = None, last
 def approx_players_per_edition(pr: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct players per edition, with the exact number of matches (each has one row for side 1).
 
-    Editions are many and small, and a sketch takes more room than an edition's rows. So the rows are dealt out by edition first,
-    and a task holds the sketches of its own editions instead of one for every edition that it reads rows of.
+    Editions are many and small, and a sketch takes more room than an edition's rows. So the rows are dealt out by edition first.
+    Then they are sorted by edition, which Spark does where a text is among the values (here the edition's name), so that a task
+    holds one sketch at a time instead of one for every edition.
     """
-    return pr.select("tournament_name", "year", "player", "side").repartition("tournament_name", "year").groupBy("tournament_name", "year").agg(
+    rows = pr.select("tournament_name", "year", "player", "side").repartition("tournament_name", "year")
+    return rows.groupBy("tournament_name", "year").agg(
+        F.min("tournament_name").alias("name"),
         F.approx_count_distinct("player", rsd).alias("players"),
-        count_when(F.col("side") == 1).alias("matches"))
+        count_when(F.col("side") == 1).alias("matches")).select(F.col("name").alias("tournament_name"), "year", "players", "matches")
 
 
 def stage_win_rates(pr: DataFrame, min_matches: int = 20) -> DataFrame:

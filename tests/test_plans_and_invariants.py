@@ -65,6 +65,12 @@ def test_sketches_of_editions_are_made_where_their_rows_are(spark, sample):
     assert plan.index("partial_approx_count_distinct") < plan.index("REPARTITION_BY_COL")
 
 
+def test_one_sketch_of_an_edition_is_held_at_a_time(spark, sample):
+    plan = _plan(jobs.approx_players_per_edition(spark, sample))
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert len(sketches) == 2 and all("SortAggregate" in line for line in sketches)
+
+
 def test_break_scan_prunes_columns_and_pushes_filters(spark, sample):
     plan = _plan(jobs.player_breaks(spark, sample))
     scan = [line for line in plan.splitlines() if "scores.parquet" in line][0]
