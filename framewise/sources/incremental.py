@@ -1,7 +1,7 @@
 """Incremental loads: apply daily deliveries of the feed to stored tables.
 
 A delivery is the rows whose ``loaded_at`` falls on one UTC calendar day. The
-stored table keeps every delivery apart, so a load writes only the days that
+stored table keeps the ``day`` of every row, so a load writes only the days that
 are new or have grown since they were last applied, whenever their late rows
 arrive, and the rows of other days are neither read nor written again. What
 was applied is recorded after it is written, with its number of rows: a load
@@ -13,7 +13,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.numeric import utc_day
@@ -35,21 +35,23 @@ def applied(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The rows of every day from the load that applied it last."""
+    """The rows of every day from the load that applied it last. ``copies_in_load`` is there only if that is the same load for all."""
     current = applied(spark, table_dir).select("load", "day")
     loads = [r[0] for r in current.select("load").distinct().collect()]
     if not loads:
         return None
     folder = posixpath.join(table_dir, "loads")
     rows = spark.read.option("basePath", folder).parquet(*[posixpath.join(folder, f"load={name}") for name in loads])
-    return rows.join(F.broadcast(current), ["load", "day"], "left_semi").drop("load", "day")
+    if len(loads) == 1:
+        return rows.drop("load", "day")
+    return rows.join(F.broadcast(current), ["load", "day"], "left_semi").drop("load", "day", "copies_in_load")
 
 
 def _apply_changed_days(spark: SparkSession, feed: DataFrame, table_dir: str, until, together: list[Column], reduce) -> DataFrame:
     """Write the days of ``feed`` up to ``until`` that have more or fewer rows than when last applied.
 
-    Rows are dealt out once, by day and, within large days, by ``together``. ``reduce`` gets them with that ``part`` of the day;
-    it must group by ``day`` and ``part`` among others, so that nothing is shuffled again before it is written.
+    Rows are dealt out once, by ``together``. ``reduce`` gets them with their ``day``; it must group by all of ``together``
+    among others, so that nothing is shuffled again before it is written.
     """
     received = feed.groupBy(utc_day("loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("received"))
     if until is not None:
@@ -57,15 +59,16 @@ def _apply_changed_days(spark: SparkSession, feed: DataFrame, table_dir: str, un
     known = {r["day"]: (r["received"], r["step"]) for r in applied(spark, table_dir).collect()}
     changed = [r for r in received.orderBy("day").collect() if known.get(r["day"], (None,))[0] != r["received"]]
     if changed:
-        days = spark.createDataFrame([(r["day"], r["received"] // _ROWS + 1) for r in changed], "day date, parts long")
-        rows = feed.withColumn("day", utc_day("loaded_at")).join(F.broadcast(days), "day").withColumn("part", F.pmod(F.xxhash64(*together), "parts")).drop("parts")
+        days = spark.createDataFrame([(r["day"],) for r in changed], "day date")
+        rows = feed.join(F.broadcast(days), utc_day("loaded_at") == F.col("day"), "left_semi")
+        rows = rows.repartition(_tasks(sum(r["received"] for r in changed)), *together)
         load = uuid.uuid4().hex
-        reduce(rows.repartition(_tasks(sum(r["received"] for r in changed)), "day", "part")).write.partitionBy("day").parquet(posixpath.join(table_dir, "loads", f"load={load}"))
+        reduce(rows.withColumn("day", utc_day("loaded_at"))).write.parquet(posixpath.join(table_dir, "loads", f"load={load}"))
         step = 1 + max((s for _, s in known.values()), default=0)
         spark.createDataFrame([(r["day"], r["received"], step, load) for r in changed], _PROGRESS).coalesce(1).write.mode(
             "append").parquet(posixpath.join(table_dir, "_progress"))
     stored = _stored(spark, table_dir)
-    return reduce(feed.limit(0).withColumn("day", utc_day("loaded_at")).withColumn("part", F.lit(0))).drop("day") if stored is None else stored
+    return reduce(feed.limit(0).withColumn("day", utc_day("loaded_at"))).drop("day") if stored is None else stored
 
 
 def _tasks(rows: int) -> int:
@@ -83,8 +86,8 @@ def merge_match_deliveries(spark: SparkSession, feed: DataFrame, table_dir: str,
     skipped. Each stored day holds its newest row per match.
     """
     rows = feed.where(F.col("match_id") != UNATTRIBUTED_MATCH)
-    newest = lambda r: latest_per_key(r, ["day", "part", "match_id"], _newest_first()).select("day", *MATCH_FIELDS)
-    stored = _apply_changed_days(spark, rows, table_dir, until, [F.col("match_id")], newest)
+    newest = lambda r: latest_per_key(r, ["day", "match_id"], _newest_first()).select("day", *MATCH_FIELDS)
+    stored = _apply_changed_days(spark, rows, table_dir, until, [utc_day("loaded_at"), F.col("match_id")], newest)
     return latest_per_key(stored.select(*MATCH_FIELDS), ["match_id"], _newest_first())
 
 
@@ -94,11 +97,23 @@ def append_score_deliveries(spark: SparkSession, feed: DataFrame, table_dir: str
     Each has the earliest delivery time of its copies and the number of copies
     received. Rows are dealt out by match and runs of frames: those of a match, which
     resemble each other, take little room side by side, and the frames of the
-    unattributed match 0 are spread.
+    unattributed match 0 are spread. So a load sees all its copies of a row together,
+    whatever their days: the first day's row is stored with the copies of all days in
+    ``copies_in_load``, and a table filled by one load is read without merging days.
     """
     frames = F.floor(F.col("frame") / _FRAMES)
-    once = lambda r: r.groupBy("day", "part", *SCORE_ROW_KEY).agg(F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("copies")).drop("part")
-    stored = _apply_changed_days(spark, feed, table_dir, until, [F.col("match_id"), frames], once)
+    same_row = Window.partitionBy("frames", *SCORE_ROW_KEY)
+
+    def once_a_day(rows: DataFrame) -> DataFrame:
+        per_day = rows.groupBy("day", frames.alias("frames"), *SCORE_ROW_KEY).agg(
+            F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("copies"))
+        on_first_day = F.col("first_loaded_at") == F.min("first_loaded_at").over(same_row)
+        return per_day.withColumn("copies_in_load", F.when(on_first_day, F.sum("copies").over(same_row))).drop("frames")
+
+    stored = _apply_changed_days(spark, feed, table_dir, until, [F.col("match_id"), frames], once_a_day)
+    if "copies_in_load" in stored.columns:
+        return stored.where("copies_in_load is not null").select(
+            *SCORE_ROW_KEY, "first_loaded_at", F.col("copies_in_load").cast("int").alias("copies"))
     rows = applied(spark, table_dir).agg(F.sum("received")).first()[0] or 0
     return stored.withColumn("frames", frames).repartition(_tasks(rows), "match_id", "frames").groupBy("frames", *SCORE_ROW_KEY).agg(
         F.min("first_loaded_at").alias("first_loaded_at"), F.sum("copies").cast("int").alias("copies")).drop("frames")
