@@ -79,6 +79,16 @@ def test_break_scan_prunes_columns_and_pushes_filters(spark, sample):
     assert "loaded_at" not in read
 
 
+def test_career_summary_finds_breaks_once_for_centuries_and_once_for_the_highest(spark, sample):
+    assert _plan(jobs.player_career_summary(spark, sample)).count("Generate explode") == 2
+
+
+def test_highest_breaks_count_ties_and_leave_out_players_without_a_known_break(spark):
+    rows = [("Ann", 90, 2020), ("Ann", 90, None), ("Ann", 60, 2001), ("Bob", 75, None), ("Bob", None, 2002), ("Cy", None, 2003), (None, 147, 2004)]
+    got = breaks.highest_break_per_player(spark.createDataFrame(rows, "player string, break_ int, year int"))
+    assert sorted(map(tuple, got.collect())) == [("Ann", 90, 2, 2020, 3), ("Bob", 75, 1, None, 2)]
+
+
 def test_matches_played_is_the_win_rate_total(spark, sample):
     mr = jobs.match_results(spark, sample)
     rates = matches.match_win_rates(mr, min_matches=0).select(
